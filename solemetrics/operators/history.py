@@ -59,16 +59,20 @@ def trade_history(trades: DataFrame, key: str = "product_id", day: str = "trade_
     block = Window.partitionBy(key, day).orderBy(*order)
     whole_block = Window.partitionBy(key, day)
 
-    t = trades.withColumn("premium_ratio", F.try_divide(F.col(price) - F.col(base), F.col(base)))
-    t = t.withColumn("_dx", (F.col(price) - F.col(base)).cast("double"))
-    t = (t.withColumn("_rn", F.row_number().over(block))
-          .withColumn("_day_n", F.count(F.lit(1)).over(whole_block))
-          .withColumn("_s1", F.sum("_dx").over(block.rowsBetween(Window.unboundedPreceding, 0)))
-          .withColumn("_s2", F.sum(F.col("_dx") * F.col("_dx")).over(block.rowsBetween(Window.unboundedPreceding, 0)))
-          .withColumn("_sp", F.sum("premium_ratio").over(block.rowsBetween(Window.unboundedPreceding, -1)))
-          .withColumn("_prev_in_day", F.collect_list(
-              F.struct(F.col(price).cast("double").alias("p"), F.col("premium_ratio").alias("r"),
-                       F.col(day).alias("d"))).over(block.rowsBetween(-CONTEXT_ROWS, -1))))
+    upto = block.rowsBetween(Window.unboundedPreceding, 0)
+    prem = F.try_divide(F.col(price) - F.col(base), F.col(base))
+    dx = (F.col(price) - F.col(base)).cast("double")
+    t = trades.withColumns({"premium_ratio": prem, "_dx": dx})
+    t = t.withColumns({
+        "_rn": F.row_number().over(block),
+        "_day_n": F.count(F.lit(1)).over(whole_block),
+        "_s1": F.sum("_dx").over(upto),
+        "_s2": F.sum(F.col("_dx") * F.col("_dx")).over(upto),
+        "_sp": F.sum("premium_ratio").over(block.rowsBetween(Window.unboundedPreceding, -1)),
+        "_prev_in_day": F.collect_list(
+            F.struct(F.col(price).cast("double").alias("p"), F.col("premium_ratio").alias("r"),
+                     F.col(day).alias("d"))).over(block.rowsBetween(-CONTEXT_ROWS, -1)),
+    })
 
     tail = F.when(F.col("_rn") > F.col("_day_n") - CONTEXT_ROWS,
                   F.struct(F.col("_rn").alias("rn"), F.col(price).cast("double").alias("p"),
@@ -82,52 +86,49 @@ def trade_history(trades: DataFrame, key: str = "product_id", day: str = "trade_
 
     by_day = Window.partitionBy(key).orderBy(day)
     before = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    daily = (daily
-             .withColumn("_off_n", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-             .withColumn("_off_1", F.coalesce(F.sum("_d1").over(before), F.lit(0.0)))
-             .withColumn("_off_2", F.coalesce(F.sum("_d2").over(before), F.lit(0.0)))
-             .withColumn("_off_p", F.coalesce(F.sum("_dp").over(before), F.lit(0.0)))
-             .withColumn("first_trade_date", F.min(day).over(Window.partitionBy(key)))
-             .withColumn("_recent", F.sum("_n").over(by_day.rowsBetween(-(growth_days - 1), 0)))
-             .withColumn("_prevw", F.coalesce(
-                 F.sum("_n").over(by_day.rowsBetween(-(2 * growth_days - 1), -growth_days)), F.lit(0)))
-             .withColumn("_ctx", F.flatten(F.collect_list(
-                 F.transform("_tail", lambda s: F.struct(s["p"].alias("p"), s["r"].alias("r"), s["d"].alias("d"))))
-                 .over(by_day.rowsBetween(-CONTEXT_ROWS, -1))))
-             .select(key, day, "_off_n", "_off_1", "_off_2", "_off_p", "first_trade_date",
-                     "_recent", "_prevw", "_ctx"))
+    tail_rows = F.transform("_tail", lambda s: F.struct(s["p"].alias("p"), s["r"].alias("r"), s["d"].alias("d")))
+    daily = daily.select(
+        key, day,
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
+        F.coalesce(F.sum("_d1").over(before), F.lit(0.0)).alias("_off_1"),
+        F.coalesce(F.sum("_d2").over(before), F.lit(0.0)).alias("_off_2"),
+        F.coalesce(F.sum("_dp").over(before), F.lit(0.0)).alias("_off_p"),
+        F.min(day).over(Window.partitionBy(key)).alias("first_trade_date"),
+        F.sum("_n").over(by_day.rowsBetween(-(growth_days - 1), 0)).alias("_recent"),
+        F.coalesce(F.sum("_n").over(by_day.rowsBetween(-(2 * growth_days - 1), -growth_days)),
+                   F.lit(0)).alias("_prevw"),
+        F.flatten(F.collect_list(tail_rows).over(by_day.rowsBetween(-CONTEXT_ROWS, -1))).alias("_ctx"))
 
     j = t.join(daily, [key, day], "inner")
     pos = F.col("_off_n") + F.col("_rn")
-    j = j.withColumn("cum_trade_count_product", pos.cast("bigint"))
-    n = F.col("cum_trade_count_product").cast("double")
+    n = pos.cast("double")
     s1 = F.col("_off_1") + F.col("_s1")
     s2 = F.col("_off_2") + F.col("_s2")
     var = (s2 - s1 * s1 / n) / (n - 1)
-    prev = _slice_last(F.concat(F.coalesce(F.col("_ctx"), F.array()), F.col("_prev_in_day")), CONTEXT_ROWS)
-    j = j.withColumn("_prev", prev)
+    j = j.withColumn("_prev", _slice_last(
+        F.concat(F.coalesce(F.col("_ctx"), F.array()), F.col("_prev_in_day")), CONTEXT_ROWS))
     prices = F.transform("_prev", lambda s: s["p"])
     prem5 = _slice_last(F.transform("_prev", lambda s: s["r"]), 5)
     dates4 = _slice_last(F.transform("_prev", lambda s: s["d"]), 4)
     dsft = F.datediff(F.col(day), F.col("first_trade_date"))
     velocity = n / (dsft + 1)
-    out = (j
-           .withColumn("days_since_first_trade", dsft.cast("int"))
-           .withColumn("trade_velocity", velocity)
-           .withColumn("early_trade_signal", F.when(dsft <= 7, velocity).otherwise(F.lit(0.0)))
-           .withColumn("gap_days", F.when(F.size("_prev") > 0,
-                                          F.datediff(F.col(day), F.element_at("_prev", -1)["d"]))
-                       .otherwise(F.lit(0)).cast("int"))
-           .withColumn("trade_interval_density", F.when(
-               F.size(dates4) > 0, F.datediff(F.element_at(dates4, -1), F.element_at(dates4, 1)))
-               .otherwise(F.lit(0)).cast("double"))
-           .withColumn("hist_avg_premium", F.when(
-               pos > 1, (F.col("_off_p") + F.coalesce(F.col("_sp"), F.lit(0.0))) / (n - 1)).otherwise(F.lit(0.0)))
-           .withColumn("recent_avg_premium_5", F.when(F.size(prem5) >= 2, _mean(prem5)).otherwise(F.lit(0.0)))
-           .withColumn("price_std_product", F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0)))))
-           .withColumn("rolling_price_std", F.when(F.size(prices) >= 2, _sample_std(prices)).otherwise(F.lit(0.0)))
-           .withColumn("trade_growth_7d", F.log1p(F.col("_recent").cast("double"))
-                       - F.log1p(F.col("_prevw").cast("double"))))
+    out = j.withColumns({
+        "cum_trade_count_product": pos.cast("bigint"),
+        "days_since_first_trade": dsft.cast("int"),
+        "trade_velocity": velocity,
+        "early_trade_signal": F.when(dsft <= 7, velocity).otherwise(F.lit(0.0)),
+        "gap_days": F.when(F.size("_prev") > 0, F.datediff(F.col(day), F.element_at("_prev", -1)["d"]))
+                     .otherwise(F.lit(0)).cast("int"),
+        "trade_interval_density": F.when(
+            F.size(dates4) > 0, F.datediff(F.element_at(dates4, -1), F.element_at(dates4, 1)))
+            .otherwise(F.lit(0)).cast("double"),
+        "hist_avg_premium": F.when(
+            pos > 1, (F.col("_off_p") + F.coalesce(F.col("_sp"), F.lit(0.0))) / (n - 1)).otherwise(F.lit(0.0)),
+        "recent_avg_premium_5": F.when(F.size(prem5) >= 2, _mean(prem5)).otherwise(F.lit(0.0)),
+        "price_std_product": F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0)))),
+        "rolling_price_std": F.when(F.size(prices) >= 2, _sample_std(prices)).otherwise(F.lit(0.0)),
+        "trade_growth_7d": F.log1p(F.col("_recent").cast("double")) - F.log1p(F.col("_prevw").cast("double")),
+    })
     return out.drop(*[c for c in out.columns if c.startswith("_")])
 
 
