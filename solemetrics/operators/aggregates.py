@@ -68,9 +68,8 @@ def exact_median(trades: DataFrame, key: str = "product_id", value: str = "price
 
 def impute_median(df: DataFrame, col: str) -> DataFrame:
     """Replace nulls in ``col`` by the exact median of its non-null values over all rows."""
-    med = df.agg(F.median(col).alias("_med")).withColumn("_k", F.lit(1))
-    return (df.withColumn("_k", F.lit(1)).join(F.broadcast(med), "_k", "left")
-              .withColumn(col, F.coalesce(F.col(col), F.col("_med"))).drop("_k", "_med"))
+    med = df.agg(F.median(col)).scalar()
+    return df.withColumn(col, F.coalesce(F.col(col), med))
 
 
 def predicate_counts(df: DataFrame, conditions: dict) -> DataFrame:
@@ -110,16 +109,17 @@ def histogram(values: DataFrame, col: str, bins: int = 10) -> DataFrame:
     """
     v = values.select(F.col(col).cast("double").alias("x")) \
         .filter(F.col("x").isNotNull() & ~F.isnan("x") & ~F.col("x").isin(float("inf"), float("-inf")))
-    stats = v.agg(F.min("x").alias("_lo"), F.max("x").alias("_hi")).withColumn("_k", F.lit(1))
-    width = (F.col("_hi") - F.col("_lo")) / bins
+    lo, hi = v.agg(F.min("x")).scalar(), v.agg(F.max("x")).scalar()
+    width = (hi - lo) / bins
     idx = F.when(width == 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("x") - F.col("_lo")) / width), F.lit(bins - 1))).cast("int")
-    counts = (v.withColumn("_k", F.lit(1)).join(F.broadcast(stats), "_k")
-               .groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("rows")))
+        F.least(F.floor((F.col("x") - lo) / width), F.lit(bins - 1))).cast("int")
+    counts = v.groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
+    stats = v.agg(F.min("x").alias("_lo"), F.max("x").alias("_hi"))
     frame = stats.select(F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"), "_lo", "_hi")
-    frame = frame.select("bin", (F.col("_lo") + F.col("bin") * width).alias("lo"),
+    w2 = (F.col("_hi") - F.col("_lo")) / bins
+    frame = frame.select("bin", (F.col("_lo") + F.col("bin") * w2).alias("lo"),
                          F.when(F.col("bin") == bins - 1, F.col("_hi"))
-                          .otherwise(F.col("_lo") + (F.col("bin") + 1) * width).alias("hi"))
+                          .otherwise(F.col("_lo") + (F.col("bin") + 1) * w2).alias("hi"))
     return frame.join(counts, "bin", "left").select(
         "bin", "lo", "hi", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
