@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from collections import Counter
 
 import duckdb
 
@@ -53,6 +54,7 @@ def rows_of_duck(con, sql, cols, digits):
 def compare(df, con, sql, digits: int = 6):
     cols, a = rows_of_spark(df, digits)
     b = rows_of_duck(con, sql, cols, digits)
-    missing = [r for r in b if r not in set(a)]
-    extra = [r for r in a if r not in set(b)]
+    ca, cb = Counter(a), Counter(b)
+    extra = sorted((ca - cb).elements(), key=repr)
+    missing = sorted((cb - ca).elements(), key=repr)
     return len(a), len(b), extra[:5], missing[:5]
