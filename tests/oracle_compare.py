@@ -51,10 +51,31 @@ def rows_of_duck(con, sql, cols, digits):
     return sorted((tuple(_norm(r[i], digits) for i in idx) for r in data), key=repr)
 
 
-def compare(df, con, sql, digits: int = 6):
+def _close(x, y, tol):
+    if len(x) != len(y):
+        return False
+    for a, b in zip(x, y):
+        if isinstance(a, float) and isinstance(b, float):
+            if not math.isclose(a, b, rel_tol=tol, abs_tol=tol):
+                return False
+        elif a != b:
+            return False
+    return True
+
+
+def compare(df, con, sql, digits: int = 9, tol: float = 1e-6):
+    """Multiset difference of the two results; rows left over on both sides are paired
+    when their floats agree within ``tol`` (rounding alone can split equal values)."""
     cols, a = rows_of_spark(df, digits)
     b = rows_of_duck(con, sql, cols, digits)
     ca, cb = Counter(a), Counter(b)
     extra = sorted((ca - cb).elements(), key=repr)
     missing = sorted((cb - ca).elements(), key=repr)
-    return len(a), len(b), extra[:5], missing[:5]
+    unmatched = []
+    for r in extra:
+        hit = next((i for i, m in enumerate(missing) if _close(r, m, tol)), None)
+        if hit is None:
+            unmatched.append(r)
+        else:
+            missing.pop(hit)
+    return len(a), len(b), unmatched[:5], missing[:5]
