@@ -10,6 +10,7 @@ matrices (features x features) reach the driver.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -68,21 +69,27 @@ class KMeansResult:
 
 
 def kmeans_best_of(df: DataFrame, features: list[str], k: int = 5, starts: int = 10, seed: int = 42,
-                   max_iter: int = 300) -> KMeansResult:
-    """Best of ``starts`` seeded MLlib k-means fits by inertia (sum of squared distances)."""
+                   max_iter: int = 300, parallelism: int = 4) -> KMeansResult:
+    """Best of ``starts`` seeded MLlib k-means fits by inertia (sum of squared distances).
+
+    The starts are independent fits over one cached input; up to ``parallelism``
+    of them are submitted at once (as MLlib's tuning estimators do), so their
+    small per-iteration jobs share the cluster instead of queueing.
+    """
     data = assemble(df, features).select(FEATURES).persist()
-    best = None
+
+    def fit(i: int) -> KMeansResult:
+        km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-6, featuresCol=FEATURES,
+                    predictionCol="_cluster", initMode="k-means||")
+        m = km.fit(data)
+        return KMeansResult(m, m.summary.trainingCost, seed + i)
+
     try:
-        for i in range(starts):
-            km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-6, featuresCol=FEATURES,
-                        predictionCol="_cluster", initMode="k-means||")
-            m = km.fit(data)
-            cost = m.summary.trainingCost
-            if best is None or cost < best.inertia:
-                best = KMeansResult(m, cost, seed + i)
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            fits = list(pool.map(fit, range(starts)))
     finally:
         data.unpersist()
-    return best
+    return min(fits, key=lambda r: (r.inertia, r.seed))
 
 
 def inertia(df: DataFrame, features: list[str], cluster: str) -> DataFrame:
@@ -340,7 +347,7 @@ class BoostedModel:
 
 def fit_boosted(train: DataFrame, features: list[str], label: str, weight: str | None = None,
                 classes: list[int] | None = None, rounds: int = 300, depth: int = 4, rate: float = 0.05,
-                seed: int = 42) -> BoostedModel:
+                seed: int = 42, parallelism: int = 5) -> BoostedModel:
     """Weighted multi-class boosted trees as one MLlib GBT per class (one-vs-rest).
 
     MLlib's GBT is binary; the per-class probabilities are normalised to sum to 1.
@@ -349,16 +356,20 @@ def fit_boosted(train: DataFrame, features: list[str], label: str, weight: str |
     classes = classes or list(range(5))
     data = assemble(train, features)
     data = data.select(FEATURES, label, *( [weight] if weight else [])).persist()
-    models = {}
+
+    def fit(c: int):
+        d = data.withColumn("_bin", (F.col(label) == c).cast("double"))
+        gbt = GBTClassifier(featuresCol=FEATURES, labelCol="_bin", maxIter=rounds, maxDepth=depth,
+                            stepSize=rate, seed=seed, weightCol=weight, lossType="logistic")
+        return c, gbt.fit(d)
+
     try:
         present = {r[0] for r in data.select(label).distinct().collect()}
-        for c in classes:
-            if c not in present:
-                continue
-            d = data.withColumn("_bin", (F.col(label) == c).cast("double"))
-            gbt = GBTClassifier(featuresCol=FEATURES, labelCol="_bin", maxIter=rounds, maxDepth=depth,
-                                stepSize=rate, seed=seed, weightCol=weight, lossType="logistic")
-            models[c] = gbt.fit(d)
+        todo = [c for c in classes if c in present]
+        # The class models are independent fits over one cached input; submitting them
+        # together (like MLlib's OneVsRest parallelism) keeps the executors busy.
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(todo) or 1))) as pool:
+            models = dict(pool.map(fit, todo))
     finally:
         data.unpersist()
     return BoostedModel(classes, models, features)
