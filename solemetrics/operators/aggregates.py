@@ -109,18 +109,20 @@ def histogram(values: DataFrame, col: str, bins: int = 10) -> DataFrame:
     """
     v = values.select(F.col(col).cast("double").alias("x")) \
         .filter(F.col("x").isNotNull() & ~F.isnan("x") & ~F.col("x").isin(float("inf"), float("-inf")))
-    lo, hi = v.agg(F.min("x")).scalar(), v.agg(F.max("x")).scalar()
+    bounds = v.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
+    frame = v.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
+    if bounds["lo"] is None:
+        return frame.select("bin", F.lit(None).cast("double").alias("lo"), F.lit(None).cast("double").alias("hi"),
+                            F.lit(0).cast("bigint").alias("rows"))
+    lo, hi = float(bounds["lo"]), float(bounds["hi"])
     width = (hi - lo) / bins
-    idx = F.when(width == 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("x") - lo) / width), F.lit(bins - 1))).cast("int")
-    counts = v.groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
-    stats = v.agg(F.min("x").alias("_lo"), F.max("x").alias("_hi"))
-    frame = stats.select(F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"), "_lo", "_hi")
-    w2 = (F.col("_hi") - F.col("_lo")) / bins
-    frame = frame.select("bin", (F.col("_lo") + F.col("bin") * w2).alias("lo"),
-                         F.when(F.col("bin") == bins - 1, F.col("_hi"))
-                          .otherwise(F.col("_lo") + (F.col("bin") + 1) * w2).alias("hi"))
-    return frame.join(counts, "bin", "left").select(
+    idx = F.lit(0) if width == 0 else F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1))
+    counts = v.groupBy(idx.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
+    w2 = (F.lit(hi) - F.lit(lo)) / bins
+    frame = frame.select("bin", (F.lit(lo) + F.col("bin") * w2).alias("lo"),
+                         F.when(F.col("bin") == bins - 1, F.lit(hi))
+                          .otherwise(F.lit(lo) + (F.col("bin") + 1) * w2).alias("hi"))
+    return frame.join(F.broadcast(counts), "bin", "left").select(
         "bin", "lo", "hi", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 

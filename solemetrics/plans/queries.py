@@ -160,7 +160,14 @@ def ledger_status_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return AG.histogram(_history(spark, folder), "premium_ratio", 10)
+    """Premium ratios of the joined trades (one per trade, as in premium_history) in ten bins.
+
+    The ratio needs only the trade-product join, so no history window is planned.
+    """
+    t = _t(spark, folder)
+    joined = FT.trades_with_products(CL.clean_trades(t.trade_log), CL.clean_products(t.product_ledger))
+    ratio = F.try_divide(F.col("price") - F.col("release_price"), F.col("release_price"))
+    return AG.histogram(joined.select(ratio.alias("premium_ratio")), "premium_ratio", 10)
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
