@@ -10,7 +10,6 @@ further than the next ring, so each document goes to its own ring and the next o
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,17 +23,36 @@ from pyspark.sql import functions as F
 from solemetrics.llm.common import LISTS, map_lists, shuffle_partitions, stored, texts
 from solemetrics.sources.tables import read_table
 
-WORDS = re.compile("[^ \t-\r]+")
-UPPER = {c: c + 32 for c in range(65, 91)}
 ODD = np.uint64(0x9E3779B97F4A7C15)
 GROWTH = 1.6  # of set sizes from one level to the next
+#: A random number for each byte; A to Z have those of a to z.
+VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
+VALUES[65:91] = VALUES[97:123]
+INNER = np.ones(256, bool)
+INNER[[32, *range(9, 14)]] = False
 
-word_hash = lru_cache(maxsize=200_000)(xxhash.xxh3_64_intdigest)
+
+@lru_cache(maxsize=1)
+def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number modulo 2^64, and of its inverse."""
+    base = 0xD6E8FEB86659FD93
+    return tuple(np.cumprod(np.full(length, x, np.uint64)) for x in (base, pow(base, -1, 1 << 64)))
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of every word, from sums over the whole text's bytes."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    edge = np.flatnonzero(np.diff(INNER[data], prepend=False, append=False))
+    start, end = edge[::2], edge[1::2]
+    up, down = powers(1 << max(17, len(data).bit_length()))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(VALUES[data] * up[: len(data)], dtype=np.uint64)))
+    found = (sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64)
+    return (found ^ found >> np.uint64(32)) * ODD
 
 
 def shingle_set(text: str, words: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``words`` words, or of the whole shorter text."""
-    hashed = np.array([word_hash(w) for w in WORDS.findall(text.translate(UPPER))], np.uint64)
+    hashed = word_hashes(text)
     if not len(hashed):
         return hashed
     size = min(words, len(hashed))
@@ -136,12 +154,6 @@ def _regions(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return packed.groupBy("task").applyInPandas(gather, "region binary, set_id binary").distinct()
 
 
-def shared_with(one: np.ndarray, all_sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """How many shingles ``one`` shares with each of the concatenated sets."""
-    at = np.minimum(np.searchsorted(one, all_sets), len(one) - 1)
-    return np.add.reduceat((one[at] == all_sets).astype(np.int64), starts)
-
-
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the position of its group's first one.
 
@@ -149,12 +161,15 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     every set outside the largest group has had its turn.
     """
     sizes = np.array([len(x) for x in sets])
-    joined, starts = np.concatenate(sets), np.concatenate(([0], np.cumsum(sizes)[:-1]))
+    values, joined = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
     group, waiting = np.arange(len(sets)), np.ones(len(sets), bool)
     turn = 0
     while True:
         waiting[turn] = False
-        common = shared_with(sets[turn], joined, starts)
+        own = np.zeros(len(values), np.int32)
+        own[joined[starts[turn] : starts[turn] + sizes[turn]]] = 1
+        common = np.add.reduceat(own[joined], starts)
         near = common * 100 >= (sizes + sizes[turn] - common) * percent
         merged = np.unique(group[near])
         group[np.isin(group, merged)] = merged[0]
