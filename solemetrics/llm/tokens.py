@@ -6,6 +6,7 @@ import os
 import re
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import islice
 
 #: A space between two white-space characters may belong to one token with them.
 _RUN = re.compile(r"\s \s|\s $")
@@ -19,23 +20,23 @@ class PartEncoder:
 
     Tokens never cross from text into a following space, so a text's ids are the ids of its
     parts in order. ``encode`` turns a list of parts into one bytes object of little-endian
-    16-bit ids for each. The memory holds at most ``limit`` parts and starts anew beyond that.
+    16-bit ids for each. Beyond ``limit`` parts the memory forgets the later half; frequent
+    parts come early and stay.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 800_000):
         self._encode, self._limit, self._known = encode, limit, {}
 
     @staticmethod
     def split(text: str) -> list[str]:
-        if _RUN.search(text):
+        if "\0" in text or _RUN.search(text):
             return _PART.findall(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + part for part in rest]] if text else []
+        return text.replace(" ", "\0 ").split("\0")
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         parts = [self.split(text) for text in texts]
         if len(self._known) > self._limit:
-            self._known = {}
+            self._known = dict(islice(self._known.items(), self._limit // 2))
         new = list(set().union(*parts).difference(self._known))
         self._known.update(zip(new, self._encode(new), strict=True))
         return [b"".join(map(self._known.__getitem__, p)) for p in parts]
@@ -54,9 +55,22 @@ def library_encoder(path: str) -> PartEncoder:
     if tokenizer.get_vocab_size() > 1 << 16:
         raise ValueError("the vocabulary has more ids than 16 bits can hold")
 
+    mark, mark_id = next((t.content, i) for i, t in tokenizer.get_added_tokens_decoder().items())
+
     def encode(parts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [np.array(e.ids, "<u2").tobytes() for e in found]
+        """Many parts go through the library as one text, with a special token between them."""
+        out: dict[str, bytes] = {}
+        for part in parts:
+            if mark in part:
+                out[part] = np.array(tokenizer.encode(part, add_special_tokens=False).ids, "<u2").tobytes()
+        plain = [p for p in parts if p not in out]
+        groups = [plain[i : i + 500] for i in range(0, len(plain), 500)]
+        for group, found in zip(groups, tokenizer.encode_batch_fast([mark.join(g) for g in groups], add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, "<u2")
+            cut = [-1, *np.flatnonzero(ids == mark_id).tolist(), len(ids)]
+            data = ids.tobytes()
+            out.update((p, data[2 * a + 2 : 2 * b]) for p, a, b in zip(group, cut[:-1], cut[1:], strict=True))
+        return [out[p] for p in parts]
 
     return PartEncoder(encode)
 
