@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -33,26 +34,39 @@ def assemble(df: DataFrame, cols: list[str], out: str = FEATURES) -> DataFrame:
         df.withColumns({c: F.col(c).cast("double") for c in cols}))
 
 
+def known(cols: list[str]):
+    """True where all of ``cols`` are numbers."""
+    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")) for c in cols])
+
+
 # ---------------------------------------------------------------- regression
 
 def linear_regression(train: DataFrame, score: DataFrame, features: list[str], label: str,
                       pred: str = "pred") -> DataFrame:
-    """Least squares with a free intercept (normal equations aggregated on executors)."""
+    """Least squares with a free intercept (normal equations aggregated on executors).
+
+    Fits on complete rows; rows without all features get a null prediction.
+    """
     lr = LinearRegression(featuresCol=FEATURES, labelCol=label, predictionCol=pred, solver="normal",
                           regParam=0.0, fitIntercept=True, standardization=False)
-    model = lr.fit(assemble(train, features))
-    return model.transform(assemble(score, features)).drop(FEATURES)
+    model = lr.fit(assemble(train.filter(known([*features, label])), features))
+    scored = model.transform(assemble(score, features)).drop(FEATURES)
+    return scored.withColumn(pred, F.when(known(features), F.col(pred)))
 
 
 def logistic_regression(train: DataFrame, score: DataFrame, features: list[str], label: str, c: float = 1.0,
                         max_iter: int = 2000) -> DataFrame:
-    """Binary L2 logistic model minimising mean log loss + ||w||^2 / (2 C n); p = P(label = 1)."""
+    """Binary L2 logistic model minimising mean log loss + ||w||^2 / (2 C n); p = P(label = 1).
+
+    Fits on complete rows; rows without all features get a null probability.
+    """
+    train = train.filter(known([*features, label]))
     n = train.count()
     lr = LogisticRegression(featuresCol=FEATURES, labelCol=label, regParam=1.0 / (c * n), elasticNetParam=0.0,
                             standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-12)
     model = lr.fit(assemble(train, features))
     out = model.transform(assemble(score, features))
-    return out.withColumn("p", vector_to_array("probability")[1]).drop(FEATURES, "rawPrediction", "probability",
+    return out.withColumn("p", F.when(known(features), vector_to_array("probability")[1])).drop(FEATURES, "rawPrediction", "probability",
                                                                          "prediction")
 
 
@@ -65,7 +79,9 @@ class KMeansResult:
     seed: int
 
     def assign(self, df: DataFrame, features: list[str], out: str = "cluster") -> DataFrame:
-        return self.model.transform(assemble(df, features)).withColumnRenamed("_cluster", out).drop(FEATURES)
+        """The nearest centre of each row; null for rows without all features."""
+        placed = self.model.transform(assemble(df, features)).drop(FEATURES)
+        return placed.withColumn("_cluster", F.when(known(features), F.col("_cluster"))).withColumnRenamed("_cluster", out)
 
 
 def kmeans_best_of(df: DataFrame, features: list[str], k: int = 5, starts: int = 10, seed: int = 42,
@@ -76,7 +92,7 @@ def kmeans_best_of(df: DataFrame, features: list[str], k: int = 5, starts: int =
     of them are submitted at once (as MLlib's tuning estimators do), so their
     small per-iteration jobs share the cluster instead of queueing.
     """
-    data = assemble(df, features).select(FEATURES).persist()
+    data = assemble(df.filter(known(features)), features).select(FEATURES).persist()
 
     def fit(i: int) -> KMeansResult:
         km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-6, featuresCol=FEATURES,
@@ -101,55 +117,51 @@ def inertia(df: DataFrame, features: list[str], cluster: str) -> DataFrame:
 
 
 def silhouette_per_row(df: DataFrame, id_col: str, features: list[str], cluster: str,
-                       max_exact_rows: int = 50000, sample_rows: int = 5000, seed: int = 42) -> DataFrame:
-    """Silhouette of every row, Euclidean: s = (b - a) / max(a, b), 0 for a singleton cluster.
-
-    Mean distances to each cluster are exact sums over all points.  The point
-    set is broadcast to the tasks, each of which scores its own rows against
-    it with NumPy, so no pair is ever materialised as a row.  The broadcast is
-    checked: above ``max_exact_rows`` points the score runs on a seeded sample
-    of ``sample_rows`` rows (the sampled silhouette of the reference method).
+                       block_rows: int = 2000) -> DataFrame:
+    """Silhouette of every complete row, Euclidean: s = (b - a) / max(a, b), 0 for a singleton cluster.
+
+    Points are packed into blocks. Every block meets every block, and a task adds up the
+    distances of one block's rows to another block's clusters, so that it holds two blocks.
+    The work grows with the square of the rows, as the measure asks for.
     """
-    pts = df.select(id_col, F.col(cluster).cast("long").alias("_c"),
-                    *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(features)])
-    n = pts.count()
-    if n > max_exact_rows:
-        frac = min(1.0, 2.0 * sample_rows / n)
-        pts = pts.withColumn("_h", F.xxhash64(F.lit(seed), F.col(id_col))) \
-            .orderBy("_h").limit(sample_rows).drop("_h") if frac < 1.0 else pts
-    ref = pts.toPandas()
-    xs = ref[[f"_x{i}" for i in range(len(features))]].to_numpy()
-    cs = ref["_c"].to_numpy()
-    labels = np.unique(cs)
-    sizes = np.array([(cs == l).sum() for l in labels])
-    bx = pts.sparkSession.sparkContext.broadcast((xs, cs, labels, sizes))
-
-    def score(batches):
-        xs_, cs_, labels_, sizes_ = bx.value
-        onehot = (cs_[:, None] == labels_[None, :]).astype(np.float64)
-        for pdf in batches:
-            if pdf.empty:
-                yield pd.DataFrame({id_col: [], "s": []})
-                continue
-            q = pdf[[f"_x{i}" for i in range(len(features))]].to_numpy()
-            d = np.sqrt(np.maximum(((q[:, None, :] - xs_[None, :, :]) ** 2).sum(-1), 0.0))
-            sums = d @ onehot
-            own = np.searchsorted(labels_, pdf["_c"].to_numpy())
-            own_size = sizes_[own]
-            a = np.where(own_size > 1, sums[np.arange(len(q)), own] / np.maximum(own_size - 1, 1), 0.0)
-            means = sums / sizes_[None, :]
-            means[np.arange(len(q)), own] = np.inf
-            b = means.min(axis=1) if len(labels_) > 1 else np.zeros(len(q))
-            s = np.where((own_size > 1) & (len(labels_) > 1), (b - a) / np.maximum(np.maximum(a, b), 1e-300), 0.0)
-            yield pd.DataFrame({id_col: pdf[id_col].to_numpy(), "s": s})
-
-    id_type = dict(pts.dtypes)[id_col]
-    return pts.mapInPandas(score, f"{id_col} {id_type}, s double")
+    xs = [F.col(c).cast("double") for c in features]
+    pts = df.filter(known([*features, cluster])).select(
+        F.col(id_col).alias("id"), F.col(cluster).cast("long").alias("c"), F.array(*xs).alias("x"))
+    blocks = pts.count() // block_rows + 1
+    packed = pts.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")) \
+        .agg(F.collect_list(F.struct("id", "c", "x")).alias("rows"))
+    met = packed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    pairs = met.join(packed.select(F.col("block").alias("other"), F.col("rows").alias("with")), "other")
+    id_type = dict(pts.dtypes)["id"]
+
+    def add_up(batches):
+        for batch in batches:
+            for own, others in zip(batch["rows"], batch["with"]):
+                x, y = (np.array([r["x"] for r in part]) for part in (own, others))
+                c = np.array([r["c"] for r in others])
+                for label in np.unique(c):
+                    part = y[c == label]
+                    far = sum(np.sqrt(((x[:, None] - part[None, i:i + 256]) ** 2).sum(-1)).sum(1)
+                              for i in range(0, len(part), 256))
+                    yield pd.DataFrame({"id": [r["id"] for r in own], "c": [r["c"] for r in own],
+                                        "to": label, "far": far, "n": len(part)})
+
+    found = pairs.repartition("block", "other").select("rows", "with").mapInPandas(
+        add_up, f"id {id_type}, c long, to long, far double, n long")
+    sums = found.groupBy("id", "c", "to").agg(F.sum("far").alias("far"), F.sum("n").alias("n"))
+    own = F.col("c") == F.col("to")
+    per = sums.groupBy("id").agg(
+        F.max(F.when(own & (F.col("n") > 1), F.col("far") / (F.col("n") - 1))).alias("a"),
+        F.min(F.when(~own, F.col("far") / F.col("n"))).alias("b"))
+    s = F.when(F.greatest("a", "b") > 0, (F.col("b") - F.col("a")) / F.greatest("a", "b"))
+    single = F.col("a").isNull() | F.col("b").isNull()
+    return per.select(F.col("id").alias(id_col), F.when(single, 0.0).otherwise(F.coalesce(s, F.lit(0.0))).alias("s"))
 
 
 def silhouette(df: DataFrame, id_col: str, features: list[str], cluster: str, **kw) -> DataFrame:
+    """Number of clusters and mean silhouette over all complete rows."""
     per = silhouette_per_row(df, id_col, features, cluster, **kw)
-    k = df.select(F.countDistinct(cluster)).scalar()
+    k = df.filter(known([*features, cluster])).select(F.countDistinct(cluster)).scalar()
     return per.agg(F.avg("s").alias("silhouette")).select(k.cast("int").alias("clusters"), "silhouette")
 
 
@@ -182,15 +194,14 @@ def centroid_separation(df: DataFrame, label: str, features: list[str]) -> DataF
                         (F.col("distance") == mx).alias("is_max"))
 
 
-def dbscan(df: DataFrame, id_col: str, features: list[str], eps: float = 0.5, min_samples: int = 5,
-           max_rounds: int = 50) -> DataFrame:
+def dbscan(df: DataFrame, id_col: str, features: list[str], eps: float = 0.5, min_samples: int = 5) -> DataFrame:
     """DBSCAN (Ester et al., 1996): core flags and cluster ids; noise is -1.
 
     Neighbours come from an equi-join on grid cells of side ``eps`` (each point
     probes its 3^d neighbouring cells), filtered by the exact distance.
     Clusters are connected components of core points, found by min-label
     propagation with the lineage cut by checkpoints; a border point joins the
-    smallest adjacent cluster.  Cluster ids are the smallest core id.
+    smallest adjacent cluster.  Clusters are numbered from 0 by their smallest core id.
     """
     d = len(features)
     pts = df.select(F.col(id_col).alias("id"), *[F.col(c).cast("double").alias(f"x{i}")
@@ -210,7 +221,7 @@ def dbscan(df: DataFrame, id_col: str, features: list[str], eps: float = 0.5, mi
     ce = edges.join(core, "id", "left_semi").join(core.withColumnRenamed("id", "nid"), "nid", "left_semi")
     ce = ce.checkpoint()
     labels = core.withColumn("label", F.col("id")).checkpoint()
-    for r in range(max_rounds):
+    while True:
         prop = ce.join(labels.withColumnRenamed("id", "nid").withColumnRenamed("label", "nl"), "nid") \
             .groupBy("id").agg(F.min("nl").alias("nl"))
         new = labels.join(prop, "id", "left").select(
@@ -222,9 +233,13 @@ def dbscan(df: DataFrame, id_col: str, features: list[str], eps: float = 0.5, mi
             break
     border = edges.join(labels.withColumnRenamed("id", "nid"), "nid").join(core, "id", "left_anti") \
         .groupBy("id").agg(F.min("label").alias("blabel"))
+    numbers = labels.select("label").distinct().withColumn(
+        "number", F.row_number().over(Window.orderBy("label")) - 1)  # one row for each cluster
     out = pts.select("id").join(labels, "id", "left").join(border, "id", "left")
+    out = out.withColumn("label_or_border", F.coalesce("label", "blabel")) \
+        .join(numbers.withColumnRenamed("label", "label_or_border"), "label_or_border", "left")
     return out.select(F.col("id").alias(id_col), F.col("label").isNotNull().alias("is_core"),
-                      F.coalesce("label", "blabel", F.lit(-1)).cast("int").alias("cluster"))
+                      F.coalesce("number", F.lit(-1)).cast("int").alias("cluster"))
 
 
 def _offsets(d: int):

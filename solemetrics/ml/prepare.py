@@ -10,6 +10,7 @@ cut is ranked.
 from __future__ import annotations
 
 import math
+from functools import reduce
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -49,6 +50,13 @@ def _hash(seed: int, key_cols: list[str]):
     return F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols])
 
 
+def _join_same(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys``, in which a null equals a null."""
+    other = right.withColumnsRenamed({k: f"_same_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, [left[k].eqNullSafe(other[f"_same_{k}"]) for k in keys])
+    return left.join(other, same).drop(*[f"_same_{k}" for k in keys])
+
+
 def _exact_lowest(df: DataFrame, key_cols: list[str], seed: int, quota, group: list[str] | None = None,
                   out: str = "is_test") -> DataFrame:
     """Mark, per group, the ``quota`` rows with the lowest (hash, key); quota may be a column."""
@@ -59,12 +67,12 @@ def _exact_lowest(df: DataFrame, key_cols: list[str], seed: int, quota, group: l
         .rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     if isinstance(quota, DataFrame):
-        counts = counts.join(quota, group, "left")
+        counts = _join_same(counts, quota, group)
     else:
         counts = counts.withColumn("_quota", F.lit(quota))
     counts = counts.withColumn("_state", F.when(F.col("_before") + F.col("_n") <= F.col("_quota"), F.lit(1))
                                .when(F.col("_before") >= F.col("_quota"), F.lit(0)).otherwise(F.lit(2)))
-    j = h.join(counts.select(*group, "_b", "_before", "_quota", "_state"), group + ["_b"], "inner")
+    j = _join_same(h, counts.select(*group, "_b", "_before", "_quota", "_state"), group + ["_b"])
     edge = j.filter(F.col("_state") == 2)
     rw = Window.partitionBy(*group, "_b").orderBy("_h", *key_cols)
     edge = edge.withColumn(out, F.row_number().over(rw) + F.col("_before") <= F.col("_quota"))

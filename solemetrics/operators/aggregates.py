@@ -129,32 +129,21 @@ def histogram(values: DataFrame, col: str, bins: int = 10) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pairwise-complete Pearson correlation for every pair a <= b (in ``cols`` order).
 
-    One aggregate pass of plain sums over the rows where both values exist;
-    a constant column or fewer than two complete rows gives null.
+    One aggregate pass over the rows where both values exist; a constant column or fewer
+    than two complete rows gives null.
     """
-    x = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    x = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in cols])
     aggs, pairs = [], []
     for i, a in enumerate(cols):
-        for b in cols[i:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull() & ~F.isnan(a) & ~F.isnan(b)
-            xa = F.when(both, F.col(a))
-            xb = F.when(both, F.col(b))
-            k = f"{i}_{cols.index(b)}"
-            aggs += [F.count_if(both).alias(f"n{k}"), F.sum(xa).alias(f"a{k}"), F.sum(xb).alias(f"b{k}"),
-                     F.sum(xa * xa).alias(f"aa{k}"), F.sum(xb * xb).alias(f"bb{k}"),
-                     F.sum(xa * xb).alias(f"ab{k}")]
-            pairs.append((a, b, k))
+        for j, b in enumerate(cols[i:], i):
+            both = F.col(a).isNotNull() & F.col(b).isNotNull()
+            aggs += [F.count_if(both).alias(f"n{i}_{j}"), F.corr(a, b).alias(f"r{i}_{j}")]
+            pairs.append((a, b, f"{i}_{j}"))
     one = x.agg(*aggs)
 
     def r_of(k):
-        n = F.col(f"n{k}").cast("double")
-        sxy = F.col(f"ab{k}") - F.col(f"a{k}") * F.col(f"b{k}") / n
-        sxx = F.col(f"aa{k}") - F.col(f"a{k}") * F.col(f"a{k}") / n
-        syy = F.col(f"bb{k}") - F.col(f"b{k}") * F.col(f"b{k}") / n
-        denom = F.sqrt(sxx * syy)
-        tiny = F.lit(1e-12) * (F.col(f"aa{k}") + F.col(f"bb{k}"))
-        ok = (F.col(f"n{k}") >= 2) & (sxx > tiny) & (syy > tiny)
-        return F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / denom)))
+        r = F.col(f"r{k}")
+        return F.when((F.col(f"n{k}") >= 2) & ~F.isnan(r), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
 
     rows = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
                               F.col(f"n{k}").cast("bigint").alias("n"), r_of(k).alias("r"))

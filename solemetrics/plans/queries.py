@@ -7,7 +7,9 @@ wanted_ids) and returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import warnings
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from solemetrics.functions.cleaning import golden_size_flag, normalize_id
@@ -225,3 +227,36 @@ def trade_feature_output(spark: SparkSession, folder: str) -> DataFrame:
 
 def golden_flag_for(df: DataFrame) -> DataFrame:
     return df.withColumn("golden_size", golden_size_flag(F.col("size")))
+
+
+# ---------------------------------------------------------------- shards and market summary
+
+def shard_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each wanted trade-log shard, with a warning for every shard that is missing."""
+    t = _t(spark, folder)
+    wanted = t.shard_list.select("entry_id", F.regexp_extract("path", r"([^/\\\\]*)$", 1).alias("shard"))
+    rows = t.trade_log.groupBy(F.col("source_file").alias("shard")).agg(F.count("*").alias("rows"))
+    for missing in wanted.join(rows, "shard", "left_anti").select("shard").distinct().toLocalIterator():
+        warnings.warn(f"trade-log shard {missing.shard!r} is missing", stacklevel=2)
+    return wanted.join(rows, "shard").select("entry_id", "shard", "rows")
+
+
+def monthly_price_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly opening, highest, lowest, closing and median price of each product.
+
+    A day's price is the mean of its trades; ``close_ratio`` compares a month's close with that
+    of the product's previous month with trades.
+    """
+    trades = CL.clean_trades(_t(spark, folder).trade_log).filter("price > 0 and trade_date is not null")
+    once = trades.dropDuplicates(["source_file", "line_no"])
+    day = once.groupBy("product_id", "trade_date").agg(F.avg("price").alias("mean"))
+    month = F.trunc("trade_date", "month").alias("month")
+    ends = day.groupBy("product_id", month).agg(
+        F.min_by("mean", "trade_date").alias("open"), F.max_by("mean", "trade_date").alias("close"))
+    price = F.col("price").cast("double")
+    bars = once.groupBy("product_id", month).agg(
+        F.count("*").alias("trades"), F.max(price).alias("high"), F.min(price).alias("low"),
+        F.percentile(price, F.lit(0.5)).alias("median_price"))
+    before = F.lag("close").over(Window.partitionBy("product_id").orderBy("month"))
+    return bars.join(ends, ["product_id", "month"]).withColumn("close_ratio", F.col("close") / before).select(
+        "product_id", "month", "trades", "open", "high", "low", "close", "median_price", "close_ratio")

@@ -7,7 +7,7 @@ the Spark plans, so tests can compare the two results row for row.
 
 from __future__ import annotations
 
-from solemetrics.functions.cleaning import COLOR_CATS, COLOR_SYNONYMS, _normalize_synonym
+from solemetrics.functions.cleaning import COLOR_CATS, COLOR_SYNONYMS
 
 _TRIM = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
 
@@ -63,8 +63,8 @@ def _color_flags(x: str) -> str:
     usable = f"({x} IS NOT NULL AND {raw} NOT IN ('nan', 'none', '') AND {text} <> '')"
     cols = []
     for cat in COLOR_CATS:
-        syns = sorted({_normalize_synonym(s) for s in COLOR_SYNONYMS[cat]})
-        hit = " OR ".join(f"contains({text}, '{s}')" for s in syns)
+        syns = [_color_text(f"'{s}'") for s in COLOR_SYNONYMS[cat]]
+        hit = " OR ".join(f"contains({text}, {s})" for s in syns)
         cols.append(f"CASE WHEN {usable} AND ({hit}) THEN 1 ELSE 0 END AS color_{cat}")
     return ", ".join(cols)
 
