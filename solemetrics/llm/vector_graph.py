@@ -45,7 +45,8 @@ class VectorGraph:
             best = np.where(open_[rows], far[rows], np.inf).argmin(1)
             open_[rows, best] = False
             near = self.edges[ids[rows, best]]
-            new = ~seen[rows[:, None], near]
+            repeated = np.tril(near[:, :, None] == near[:, None, :], -1).any(2)
+            new = ~seen[rows[:, None], near] & ~repeated
             seen[rows[:, None], near] = True
             away = np.where(new, 1 - np.einsum("qd,qkd->qk", queries[rows], self.vectors[near]), np.inf)
             all_far = np.concatenate((far[rows], away), 1)
