@@ -1,4 +1,4 @@
-"""MinHash fingerprints of documents, and near duplicates found by their bands."""
+"""MinHash fingerprints of documents and how alike they are."""
 
 from __future__ import annotations
 
@@ -17,7 +17,6 @@ from solemetrics.llm.common import ordered_blocks, shuffle_partitions, texts
 from solemetrics.sources.tables import read_table
 
 HASHES = 128
-ROWS = 5  # hashes in a band: 25 bands find a pair of similarity 0.8 with probability 0.9999
 _numbers = np.random.default_rng(20).integers(1, 1 << 63, (2, HASHES), dtype=np.uint64)
 FACTORS, SHIFTS = _numbers[0] * np.uint64(2) + np.uint64(1), _numbers[1]
 EMPTY = np.full(HASHES, 0xFFFF, "<u2")
