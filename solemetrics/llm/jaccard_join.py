@@ -10,7 +10,7 @@ further than the next ring, so each document goes to its own ring and the next o
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -239,28 +239,39 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, region_sets: int = 4000) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``, the least document that links lead to.
+def linked_groups(docs: DataFrame, sets: DataFrame, regions: DataFrame, shingled: Callable[[str], np.ndarray], percent: int, region_sets: int = 4000) -> DataFrame:
+    """``sets`` with ``component_id``, the least document that links lead to.
 
-    Two documents link when their shingle sets are at least ``percent`` % alike. Null, empty
-    and blank texts link with nothing, not even with each other.
+    ``sets`` has ``doc_id`` and ``set_id``, ``regions`` the sets to compare with each other, of
+    which the least names the region. Only sets in regions are built again, by ``shingled``, and
+    equal sets only once. Documents without a ``set_id`` link with nothing.
     """
-    sets = stored(_sets(docs, words), "shingle-sets")
     first = sets.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    regions = stored(_regions(docs, words, percent), "regions")
     wanted = first.join(regions.select("set_id").distinct(), "set_id")
 
-    def shingled(rows: LISTS) -> LISTS:
-        return {"set_id": rows["set_id"], "shingles": [shingle_set(x, words).tobytes() for x in rows["text"]]}
+    def build(rows: LISTS) -> LISTS:
+        return {"set_id": rows["set_id"], "shingles": [shingled(x).tobytes() for x in rows["text"]]}
 
-    found = map_lists(texts(docs).join(wanted.hint("shuffle_hash"), "doc_id").select("set_id", "text"), shingled, "set_id binary, shingles binary")
+    found = map_lists(texts(docs).join(wanted.hint("shuffle_hash"), "doc_id").select("set_id", "text"), build, "set_id binary, shingles binary")
     members = stored(regions.join(found, "set_id"), "region-members")
     roots = connected(_links(_part(members, percent, region_sets), percent))
     grouped = first.join(roots, first["set_id"] == roots["node"], "left").select("set_id", F.col("doc_id").alias("first_id"), F.coalesce("root", "set_id").alias("root"))
     grouped = stored(grouped, "set-groups")
     least = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     ids = grouped.join(least, "root").select("set_id", "component_id")
-    return sets.join(ids, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return sets.join(ids, "set_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+
+def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, region_sets: int = 4000) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id``, the least document that links lead to.
+
+    Two documents link when their shingle sets are at least ``percent`` % alike. Null, empty
+    and blank texts link with nothing, not even with each other.
+    """
+    sets = stored(_sets(docs, words), "shingle-sets")
+    regions = stored(_regions(docs, words, percent), "regions")
+    groups = linked_groups(docs, sets, regions, lambda text: shingle_set(text, words), percent, region_sets)
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

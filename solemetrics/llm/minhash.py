@@ -1,4 +1,8 @@
-"""MinHash fingerprints of documents and how alike they are."""
+"""MinHash fingerprints of documents, how alike they are, and the near copies they reveal.
+
+Near copies agree in at least one band of their signatures. Spark joins documents on those
+bands, and the Jaccard similarity of the full shingle sets decides which of them link.
+"""
 
 from __future__ import annotations
 
@@ -13,10 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from solemetrics.llm.common import ordered_blocks, shuffle_partitions, texts
+from solemetrics.llm.common import ordered_blocks, shuffle_partitions, stored, texts
+from solemetrics.llm.jaccard_join import linked_groups, set_key
 from solemetrics.sources.tables import read_table
 
 HASHES = 128
+#: Values in a band. At 0.8, two documents miss each other in all 25 bands once in 20,000 times.
+BAND = 5
 _numbers = np.random.default_rng(20).integers(1, 1 << 63, (2, HASHES), dtype=np.uint64)
 FACTORS, SHIFTS = _numbers[0] * np.uint64(2) + np.uint64(1), _numbers[1]
 EMPTY = np.full(HASHES, 0xFFFF, "<u2")
@@ -76,13 +83,14 @@ def edited(text: str, following: str) -> str:
     return text[: len(text) - half] + following[:half]
 
 
-PRINTS = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+PRINTS = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, set_id binary"
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
     """Fingerprints of every text and of its edited form, and how alike they are.
 
     A single document is its own successor. Texts without words share one fingerprint.
+    ``set_id`` is a key of the shingle set, null for an empty one.
     """
     arrow = to_arrow_schema(StructType.fromDDL(PRINTS))
 
@@ -93,6 +101,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
             "doc_id": a[1], "n_chars": len(a[2]), "edited_sha256": hashlib.sha256(new.encode()).hexdigest(),
             "fingerprint": a[4].tobytes().hex(), "edited_fingerprint": own.tobytes().hex(),
             "near_edited": likeness(a[4], own), "near_next": likeness(a[4], b[4]),
+            "set_id": a[5],
         }
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +110,8 @@ def fingerprints(docs: DataFrame) -> DataFrame:
             for i in range(0, batch.num_rows, 256):
                 rows, out = batch.slice(i, 256).to_pydict(), []
                 for block, key, text, extra in zip(*(rows[c] for c in ("block", "doc_id", "text", "extra")), strict=True):
-                    now = block, key, text, extra, signature(shingles(text))
+                    found = shingles(text)
+                    now = block, key, text, extra, signature(found), set_key(found) if len(found) else None
                     if last and last[0] == block and not last[3]:
                         out.append(row(last, now))
                     last = now
@@ -111,6 +121,23 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     return with_next(texts(docs)).select("block", "doc_id", "text", "extra").mapInArrow(run, PRINTS)
 
 
+def near_copies(docs: DataFrame, prints: DataFrame, percent: int = 80) -> DataFrame:
+    """``doc_id`` and ``component_id``, the least document that near copies lead to.
+
+    ``prints`` are the fingerprints of ``docs``. Documents that share a band gather in the region
+    of the least of them, where every two are compared. Texts without words link with nothing.
+    """
+    width = 4 * BAND  # a value has four hexadecimal digits
+    bands = [F.xxhash64(F.lit(i), F.substring("fingerprint", 1 + i * width, width)) for i in range(HASHES // BAND)]
+    sets = prints.filter("set_id is not null").groupBy("set_id").agg(F.min("fingerprint").alias("fingerprint"))
+    banded = sets.select("set_id", F.explode(F.array(*bands)).alias("band"))
+    shared = banded.groupBy("band").agg(F.min("set_id").alias("region"), F.max("set_id").alias("last")).filter("region < last")
+    regions = stored(banded.join(shared, "band").select("region", "set_id").distinct(), "band-regions")
+    return linked_groups(docs, prints.select("doc_id", "set_id"), regions, shingles, percent).select("doc_id", "component_id")
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents and of their edited texts."""
-    return fingerprints(read_table(spark, folder, "documents"))
+    """Fingerprints of all documents and of their edited texts, and groups of near copies."""
+    docs = read_table(spark, folder, "documents")
+    prints = stored(fingerprints(docs), "fingerprints")
+    return prints.drop("set_id").join(near_copies(docs, prints), "doc_id")

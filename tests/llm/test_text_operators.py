@@ -135,6 +135,25 @@ def test_fingerprints_compare_with_the_next_document(docs, empty):
     assert minhash.fingerprints(empty).count() == 0
 
 
+def test_near_copies_equal_brute_force(spark, docs, empty):
+    random = np.random.default_rng(8)
+    rows = [None, " ", "one two", "one two", "one three"]
+    for n in (40, 80, 400):
+        words = [f"w{x}" for x in random.integers(0, 500, n)]
+        rows += [" ".join([*words[:i], *["changed"] * (i % 3), *words[i + i % 3 :]]) for i in range(20)]
+    sets = [set(minhash.shingles(t or "").tolist()) for t in rows]
+    group = list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and b and 100 * len(a & b) >= 80 * len(a | b):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    made = spark.createDataFrame([(i, t, None, "x", "y", 1) for i, t in enumerate(rows)], SCHEMA)
+    found = minhash.near_copies(made, minhash.fingerprints(made)).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+    assert minhash.near_copies(docs, minhash.fingerprints(docs)).count() == len(TEXTS)
+    assert minhash.near_copies(empty, minhash.fingerprints(empty)).count() == 0
+
+
 @pytest.mark.parametrize("region_sets", [4000, 3])
 def test_jaccard_groups_equal_brute_force(spark, empty, region_sets):
     random = np.random.default_rng(5)
