@@ -122,9 +122,9 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def near_copies(docs: DataFrame, prints: DataFrame, percent: int = 80) -> DataFrame:
-    """``doc_id`` and ``component_id``, the least document that near copies lead to.
+    """``prints`` with ``component_id``, the least document that near copies lead to.
 
-    ``prints`` are the fingerprints of ``docs``. Documents that share a band gather in the region
+    ``prints`` are the fingerprints of ``docs``; each row stays one row. Documents that share a band gather in the region
     of the least of them, where every two are compared. Texts without words link with nothing.
     """
     width = 4 * BAND  # a value has four hexadecimal digits
@@ -133,11 +133,10 @@ def near_copies(docs: DataFrame, prints: DataFrame, percent: int = 80) -> DataFr
     banded = sets.select("set_id", F.explode(F.array(*bands)).alias("band"))
     shared = banded.groupBy("band").agg(F.min("set_id").alias("region"), F.max("set_id").alias("last")).filter("region < last")
     regions = stored(banded.join(shared, "band").select("region", "set_id").distinct(), "band-regions")
-    return linked_groups(docs, prints.select("doc_id", "set_id"), regions, shingles, percent).select("doc_id", "component_id")
+    return linked_groups(docs, prints, regions, shingles, percent).drop("set_id")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents and of their edited texts, and groups of near copies."""
     docs = read_table(spark, folder, "documents")
-    prints = stored(fingerprints(docs), "fingerprints")
-    return prints.drop("set_id").join(near_copies(docs, prints), "doc_id")
+    return near_copies(docs, stored(fingerprints(docs), "fingerprints"))
