@@ -13,13 +13,17 @@ _RUN = re.compile(r"\s \s|\s $")
 #: White space as the tokenizers' patterns define it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PART = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: Places inside a part that no token crosses: around the comma or full stop behind a word, and
+#: between the one line break after these and the next word.
+_INNER = re.compile(r"(?<=[A-Za-z])(?=[,.])|(?<=[,.])(?=\n)|(?<=[,.]\n)(?=[A-Za-z])")
 
 
 class PartEncoder:
     """Encodes texts part by part and remembers the parts.
 
     Tokens never cross from text into a following space, so a text's ids are the ids of its
-    parts in order. ``encode`` turns a list of parts into one bytes object of little-endian
+    parts in order. New parts are cut at their punctuation first, so that a word is encoded once
+    with and without it. ``encode`` turns a list of strings into one bytes object of little-endian
     16-bit ids for each. Beyond ``limit`` parts the memory forgets the later half; frequent
     parts come early and stay.
     """
@@ -37,9 +41,12 @@ class PartEncoder:
         parts = [self.split(text) for text in texts]
         if len(self._known) > self._limit:
             self._known = dict(islice(self._known.items(), self._limit // 2))
-        new = list(set().union(*parts).difference(self._known))
-        self._known.update(zip(new, self._encode(new), strict=True))
-        return [b"".join(map(self._known.__getitem__, p)) for p in parts]
+        known = self._known
+        new = {part: _INNER.split(part) for part in set().union(*parts).difference(known)}
+        words = list(set().union(*new.values()).difference(known))
+        known.update(zip(words, self._encode(words), strict=True))
+        known.update((part, b"".join(map(known.__getitem__, cut))) for part, cut in new.items() if len(cut) > 1)
+        return [b"".join(map(known.__getitem__, p)) for p in parts]
 
 
 @lru_cache(maxsize=2)
@@ -64,7 +71,7 @@ def library_encoder(path: str) -> PartEncoder:
             if mark in part:
                 out[part] = np.array(tokenizer.encode(part, add_special_tokens=False).ids, "<u2").tobytes()
         plain = [p for p in parts if p not in out]
-        groups = [plain[i : i + 500] for i in range(0, len(plain), 500)]
+        groups = [plain[i : i + 50] for i in range(0, len(plain), 50)]
         for group, found in zip(groups, tokenizer.encode_batch_fast([mark.join(g) for g in groups], add_special_tokens=False), strict=True):
             ids = np.array(found.ids, "<u2")
             cut = [-1, *np.flatnonzero(ids == mark_id).tolist(), len(ids)]
