@@ -356,9 +356,6 @@ class BoostedModel:
         out = data.withColumn(probs, arr)
         return out.drop(FEATURES, *[f"_p{c}" for c in self.classes])
 
-    def tree_nodes(self) -> list[tuple[int, str]]:
-        return []
-
 
 def fit_boosted(train: DataFrame, features: list[str], label: str, weight: str | None = None,
                 classes: list[int] | None = None, rounds: int = 300, depth: int = 4, rate: float = 0.05,

@@ -156,7 +156,6 @@ def product_drop_report(ledger: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- schema conforming
 
-TRADE_ALIASES = {"current_price": "price", "date": "trade_date"}
 PRODUCT_ALIASES = {"name": "product_name", "모델번호": "model_number", "발매일": "release_date",
                    "발매가": "release_price", "색상": "color", "콜라보여부": "is_collaboration"}
 
@@ -174,6 +173,26 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+def header_names(headers: DataFrame) -> DataFrame:
+    """The ``columns`` (raw_name, name) of raw CSV header lines, and the names that collide.
+
+    Names are parted by commas; one in double quotes can hold commas and doubled quotes.
+    """
+    line = F.concat(F.lit(","), F.regexp_replace("header", "^\ufeff", ""))
+    fields = F.regexp_extract_all(line, F.lit(r'(?U),(\s*"(?:[^"]|"")*"\s*(?=,|$)|[^,]*)'), F.lit(1))
+
+    def column(field):
+        quoted = r'(?Us)^(\s*)"(.*)"(\s*)$'
+        inner = F.replace(F.regexp_replace(field, quoted, "$1$2$3"), F.lit('""'), F.lit('"'))
+        raw = F.when(field.rlike(quoted), inner).otherwise(field)
+        return F.struct(raw.alias("raw_name"), F.lower(F.regexp_replace(raw, r"(?U)\s", "")).alias("name"))
+
+    named = headers.withColumn("columns", F.transform(fields, column))
+    names = F.col("columns.name")
+    repeated = F.filter(F.array_distinct(names), lambda n: F.size(F.filter(names, lambda m: m == n)) > 1)
+    return named.withColumn("collisions", repeated)
+
+
 class MissingColumnsError(ValueError):
     pass
 

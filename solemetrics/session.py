@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +47,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return d
 
 
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new path for one run's tables in the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, setting ``fallback`` only when none is set."""
     d = spark.conf.get("spark.checkpoint.dir", None)
