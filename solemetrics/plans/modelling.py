@@ -31,8 +31,6 @@ TOP_TIER = 4
 SPLIT_SEED = 42
 # Boosting settings of the method: 300 rounds of depth-4 trees at rate 0.05.
 ROUNDS, DEPTH, RATE = 300, 4, 0.05
-# Rounds used by the registered queries, which run on every refresh.
-QUERY_ROUNDS = 10
 OVERRIDE_GRID = [round(0.05 * (i + 1), 2) for i in range(10)]
 
 
@@ -95,7 +93,7 @@ class TierModels:
     importance: DataFrame
 
 
-def fit_tier_models(spark: SparkSession, folder: str, rounds: int = QUERY_ROUNDS) -> TierModels:
+def fit_tier_models(spark: SparkSession, folder: str, rounds: int = ROUNDS) -> TierModels:
     table = premium_tier_table(modelling_table(spark, folder)).checkpoint()
     train = table.filter(F.col("part") != "test")
     feats = FT.MODEL_INPUTS
@@ -118,7 +116,7 @@ def fit_tier_models(spark: SparkSession, folder: str, rounds: int = QUERY_ROUNDS
     return TierModels(table, full, refined, threshold, selected, imp)
 
 
-def boosted_multiclass(spark: SparkSession, folder: str, rounds: int = QUERY_ROUNDS) -> DataFrame:
+def boosted_multiclass(spark: SparkSession, folder: str, rounds: int = ROUNDS) -> DataFrame:
     """Weighted five-class boosted trees on the 22 inputs; probabilities for test trades."""
     table = premium_tier_table(modelling_table(spark, folder)).checkpoint()
     train = table.filter(F.col("part") != "test")
@@ -128,7 +126,7 @@ def boosted_multiclass(spark: SparkSession, folder: str, rounds: int = QUERY_ROU
     return scored.select("product_id", "trade_date", "size", "target_label", "pred", "conf", "probs")
 
 
-def feature_importance(spark: SparkSession, folder: str, rounds: int = QUERY_ROUNDS) -> DataFrame:
+def feature_importance(spark: SparkSession, folder: str, rounds: int = ROUNDS) -> DataFrame:
     """Mean split gain and split count per input of the boosted model."""
     table = premium_tier_table(modelling_table(spark, folder)).checkpoint()
     train = table.filter(F.col("part") != "test")
@@ -147,7 +145,7 @@ def _score_both(m: TierModels, rows: DataFrame) -> DataFrame:
     return s
 
 
-def tier_model(spark: SparkSession, folder: str, rounds: int = QUERY_ROUNDS) -> DataFrame:
+def tier_model(spark: SparkSession, folder: str, rounds: int = ROUNDS) -> DataFrame:
     """Leaderboard of the full and refined models, plain and with the tuned override, on test products."""
     m = fit_tier_models(spark, folder, rounds)
     s = _score_both(m, m.table.filter(F.col("part") == "test"))
@@ -157,7 +155,7 @@ def tier_model(spark: SparkSession, folder: str, rounds: int = QUERY_ROUNDS) ->
                               "features": F.lit(",".join(m.selected))})
 
 
-def prediction_report(spark: SparkSession, folder: str, rounds: int = QUERY_ROUNDS) -> DataFrame:
+def prediction_report(spark: SparkSession, folder: str, rounds: int = ROUNDS) -> DataFrame:
     """Per test trade: keys, true tier, both models' label, confidence and text, with and without the
     override, and five probabilities each."""
     m = fit_tier_models(spark, folder, rounds)
@@ -172,7 +170,7 @@ def prediction_report(spark: SparkSession, folder: str, rounds: int = QUERY_ROUN
     return s.select(*cols)
 
 
-def compare_models(spark: SparkSession, folder: str, rounds: int = QUERY_ROUNDS) -> DataFrame:
+def compare_models(spark: SparkSession, folder: str, rounds: int = ROUNDS) -> DataFrame:
     """Score unseen (test-product) trades from their serving inputs with both models; flag agreement."""
     m = fit_tier_models(spark, folder, rounds)
     serving = model_inputs(FT.serving_features(Q.trade_features(spark, folder), with_colors=True))
