@@ -32,7 +32,12 @@ STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "bg", "7":
 FILLERS = ".-_*~'"
 #: A letter among signs or digits, or three equal letters in a row.
 DISGUISED = re.compile(r"[^\W\d_][^\w\s,;:?)\"]+[^\W_]|[^\W\d_][\d@$!|+]|[\d@$|+(][^\W\d_]|([^\W\d_])\1\1")
-SPACED = re.compile(r"(?<!\S)\w(?:[ .*_-]\w){3,}(?!\w)")
+#: Three or more single letters or signs written apart.
+SPACED = re.compile(r"(?<!\S)[\w@$!|+(€](?:[ .*_-]{1,3}[\w@$!|+(€]){2,}(?!\w)")
+GAP = re.compile(r"[ .*_-]+")
+LETTER = re.compile(r"[^\W\d_]")
+#: More than three equal characters in a row say no more than three.
+REPEATED = re.compile(r"(.)\1{3,}", re.S)
 TRIM = "\"'.,;:?!()[]{}<>«»“”„…*#%&$-_"
 
 
@@ -60,33 +65,59 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     return -np.log(counts / counts.sum(2, keepdims=True))
 
 
-def restored(word: str, costs: np.ndarray) -> str:
-    """The most likely letters behind a disguised word.
+def restored(word: str, costs: np.ndarray, repeats: bool = True) -> str:
+    """The most likely letters behind a disguised word or a run of letters written apart.
 
     A character may be itself, a letter it is written for, or left out: fillers cheaply,
-    letters only if they repeat the one before. Other characters stay as they are.
+    letters only if they repeat the one before and ``repeats`` is set. A space is a gap inside
+    a word or a border between two. Other characters stay as they are.
     """
-    paths = {(0, 0): (0.0, "")}
+    paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
     for c in word:
         letters = STANDS_FOR.get(c, c)
-        step: dict[tuple[int, int], tuple[float, str]] = {}
+        step: dict[tuple[int, int], tuple[float, tuple]] = {}
         for (a, b), (cost, text) in paths.items():
-            options = [(1.0 if c in STANDS_FOR else 0.0, x) for x in letters] if c not in FILLERS else [(0.5, "")]
-            if text and text[-1] in letters:
-                options.append((1.0, ""))
+            if c == " ":
+                options = [(0.0, ""), (0.0, " ")]
+            else:
+                options = [(1.0 if c in STANDS_FOR else 0.0, x) for x in letters] if c not in FILLERS else [(0.5, "")]
+                if repeats and text and text[1] in letters:
+                    options.append((1.0, ""))
             for own, x in options:
                 at = LETTERS.find(x) if x else b
                 state = (b, max(at, 0)) if x else (a, b)
-                total = cost + own + (costs[a, b, at] if x and at > 0 else 0.0)
+                total = cost + own + (costs[a, b, at] if x and (at > 0 or x == " ") else 0.0)
                 if state not in step or total < step[state][0]:
-                    step[state] = total, text + x
+                    step[state] = total, (text, x) if x else text
         paths = step
-    return min((cost + costs[a, b, 0], text) for (a, b), (cost, text) in paths.items())[1]
+    text = min(((cost + costs[a, b, 0], text) for (a, b), (cost, text) in paths.items()), key=lambda path: path[0])[1]
+    found = []
+    while text:
+        text, x = text
+        found.append(x)
+    return "".join(reversed(found))
+
+
+def written_apart(word: str) -> bool:
+    """Whether this is a run of single letters with gaps."""
+    return bool(SPACED.fullmatch(word) and LETTER.search(word))
+
+
+def divided(run: str, costs: np.ndarray) -> list[str]:
+    """The most likely words of letters written apart, without and with repeated letters."""
+    run = GAP.sub(" ", run)
+    return [restored(run, costs), restored(run, costs, repeats=False)]
 
 
 def readings(word: str, costs: np.ndarray) -> set[str]:
-    """The word without outer signs, and its restored form if it looks disguised."""
+    """The word without outer signs, and its restored form if it looks disguised.
+
+    Letters written apart give all words of their most likely division.
+    """
+    word = REPEATED.sub(r"\1\1\1", word)
     plain = word.strip(TRIM)
+    if written_apart(word):
+        return {part for text in divided(word, costs) for part in text.split()}
     if len(word) > 40 or not DISGUISED.search(word):
         return {plain}
     return {plain, restored(word.rstrip(".,;:?"), costs), restored(plain, costs)}
@@ -98,9 +129,9 @@ def parts(word: str) -> set[str]:
 
 
 def words_of(text: str) -> set[str]:
-    """Distinct lower-case words, with letters written apart put together."""
+    """Distinct lower-case words, and runs of letters written apart."""
     text = text.lower()
-    return {*text.split(), *(re.sub(r"[ .*_-]", "", m[0]) for m in SPACED.finditer(text))}
+    return {*text.split(), *(m[0] for m in SPACED.finditer(text))}
 
 
 class Scorer:
@@ -109,9 +140,13 @@ class Scorer:
     def __init__(self, weights: dict[str, float], rest: float, costs: np.ndarray):
         self._weights, self._rest, self._costs = weights, rest, costs
         self._known: dict[str, float] = {}
+        self._words = [w for w in weights if len(w) > 3 and not w.endswith("-")]
 
     def _word(self, word: str) -> float:
         found = [self._weights[p] for w in readings(word, self._costs) for p in parts(w) if p in self._weights]
+        if written_apart(word):  # rare words, such as insults, may be divided at the wrong gaps
+            letters = [text.replace(" ", "") for text in divided(REPEATED.sub(r"\1\1\1", word), self._costs)]
+            found += [self._weights[w] for w in self._words if any(w in text for text in letters)]
         return max(found, default=self._rest)
 
     def __call__(self, text: str) -> float:

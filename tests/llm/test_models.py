@@ -29,6 +29,18 @@ def test_toxicity_finds_disguised_words(spark):
     assert np.mean([(scores[i] >= 0.5) == bool(t) for i, t in known.items()]) > 0.95
     assert scorer("you bl0rgf4ce") > 0.5 > scorer("you there") and scores[1000] == scorer("")
     assert toxicity.toxicity(docs.limit(0), scorer).count() == 0
+    # Made-up insults, written apart among other words, alone or with a sign.
+    for text in ("such a s n a r g l e man", "y o u a r e a s n a r g l e t o m e", "$ n a r g l e", "s.n.a.r.g.l.e"):
+        assert scorer(text) > 0.5, text
+    assert scorer("y o u a r e a m a n") < 0.5
+
+
+def test_letters_written_apart_are_divided_into_words():
+    costs = np.full((27, 27, 27), 5.0)
+    for text in ("  you", "you ", "ou a", "u an", " and", "and ", "nd i", "d i ", " i  "):
+        for a, b, c in zip(text, text[1:], text[2:]):
+            costs[tuple(map(toxicity.LETTERS.index, (a, b, c)))] = 0.1
+    assert toxicity.restored("y o u a n d i", costs) == "you and i"
 
 
 def test_quality_marks_noise(spark):
