@@ -118,7 +118,7 @@ def readings(word: str, costs: np.ndarray) -> set[str]:
     plain = word.strip(TRIM)
     if written_apart(word):
         return {part for text in divided(word, costs) for part in text.split()}
-    if len(word) > 40 or not DISGUISED.search(word):
+    if not DISGUISED.search(word):
         return {plain}
     return {plain, restored(word.rstrip(".,;:?"), costs), restored(plain, costs)}
 

@@ -33,6 +33,8 @@ def test_toxicity_finds_disguised_words(spark):
     for text in ("such a s n a r g l e man", "y o u a r e a s n a r g l e t o m e", "$ n a r g l e", "s.n.a.r.g.l.e"):
         assert scorer(text) > 0.5, text
     assert scorer("y o u a r e a m a n") < 0.5
+    for text in ("snarg" + 60 * "l" + "e", "-.-".join("snargle") + 30 * ".-", "*".join("snargle" * 9)):
+        assert scorer(text) > 0.5, text
 
 
 def test_letters_written_apart_are_divided_into_words():
