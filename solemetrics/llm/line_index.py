@@ -89,7 +89,13 @@ class LineIndex:
             after = self.common_lines().join(touched, ["shard", "line"], "left_semi").select("shard", "line", F.lit(True).alias("common"))
             turned = after.join(before, ["shard", "line"], "left_anti").unionByName(before.join(after, ["shard", "line"], "left_anti"))
         held = self.spark.createDataFrame([], FILTER) if first else self._filters
-        self._filters = stored(held.groupBy("shard").cogroup(turned.groupBy("shard")).applyInPandas(_updated, FILTER), "line-filters")
+        filters = stored(held.groupBy("shard").cogroup(turned.groupBy("shard")).applyInPandas(_updated, FILTER), "line-filters")
+        full = [row.shard for row in filters.filter("held is null").select("shard").collect()]
+        if full:
+            lines = self.common_lines().filter(F.col("shard").isin(full)).select("shard", "line")
+            larger = lines.groupBy("shard").applyInPandas(_made, FILTER)
+            filters = stored(filters.filter("held is not null").unionByName(larger), "line-filters")
+        self._filters = filters
 
     def _probably_common(self, lines: DataFrame) -> DataFrame:
         """The references whose shard's filter holds their line.
@@ -129,8 +135,16 @@ class LineIndex:
         return rewritten(docs.join(dropped.hint("shuffle_hash"), "doc_id", "left"), self.shortest)
 
 
+def _made(lines: pd.DataFrame) -> pd.DataFrame:
+    """A new filter of all common lines of a shard."""
+    return pd.DataFrame({"shard": [int(lines["shard"].iloc[0])], "held": [CuckooFilter.of(lines["line"].tolist()).dump()]})
+
+
 def _updated(held: pd.DataFrame, turned: pd.DataFrame) -> pd.DataFrame:
-    """A shard's filter with the lines that became common and without those that no longer are."""
+    """A shard's filter with the lines that became common and without those that no longer are.
+
+    A filter without room for all of them is null.
+    """
     shard = int((held if len(held) else turned)["shard"].iloc[0])
     new = turned.loc[turned["common"].astype(bool), "line"].tolist()
     if not len(held):
@@ -138,9 +152,8 @@ def _updated(held: pd.DataFrame, turned: pd.DataFrame) -> pd.DataFrame:
     own = CuckooFilter.load(held["held"].iloc[0])
     for line in turned.loc[~turned["common"].astype(bool), "line"]:
         own.delete(line)
-    if not all([own.insert(line) for line in new]):
-        raise OverflowError("a filter is full; make the index anew with more shards")
-    return pd.DataFrame({"shard": [shard], "held": [own.dump()]})
+    fits = all(map(own.insert, new))
+    return pd.DataFrame({"shard": [shard], "held": [own.dump() if fits else None]})
 
 
 def rewritten(docs: DataFrame, shortest: int) -> DataFrame:

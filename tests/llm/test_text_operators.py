@@ -115,6 +115,19 @@ def test_line_index_drops_and_restores(spark, docs, empty):
     assert line_index.deduplicate_lines(empty).count() == 0
 
 
+def test_line_index_grows_beyond_its_first_batch(spark):
+    def batch(first, lines):
+        text = "\n".join(f"a common line with the number {i}" for i in range(lines))
+        return spark.createDataFrame([(first + i, text) for i in range(3)], "doc_id long, text string")
+
+    index = line_index.LineIndex(spark, new_folder(spark, "test-growth"), shards=1)
+    index.insert(batch(0, 1))
+    index.insert(batch(10, 300))
+    assert {r.doc_id: r.n_dropped for r in index.deduplicated(batch(10, 300)).collect()} == {10: 300, 11: 300, 12: 0}
+    index.delete(batch(10, 300).filter("doc_id = 12"))
+    assert {r.n_dropped for r in index.deduplicated(batch(10, 300).filter("doc_id < 12")).collect()} == {0, 1}
+
+
 def test_cuckoo_filter_holds_inserts_and_forgets_deletions():
     keys = [hashlib.md5(str(i).encode()).digest() for i in range(3000)]
     held = CuckooFilter.of(keys[:2000])
