@@ -107,7 +107,7 @@ class LineIndex:
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shard, held = None, None
             for batch in batches:
-                rows = pd.DataFrame(batch.to_pydict())
+                rows = batch.to_pandas(integer_object_nulls=True)  # keys would lose digits as floats
                 for at, part in rows.groupby((rows["shard"] != rows["shard"].shift()).cumsum()):
                     own = part["held"].iloc[0]
                     if part["shard"].iloc[0] != shard or own is not None:
@@ -115,7 +115,7 @@ class LineIndex:
                     tested = part[part["line"].notna()]
                     if held is not None and len(tested):
                         found = tested[held.contains(tested["line"].tolist())]
-                        yield pa.RecordBatch.from_pydict({"doc_id": found["doc_id"].astype("int64").tolist(), "line": found["line"].tolist()}, schema=arrow)
+                        yield pa.RecordBatch.from_pydict({"doc_id": found["doc_id"].tolist(), "line": found["line"].tolist()}, schema=arrow)
 
         part = F.pmod(F.xxhash64("doc_id"), F.lit(spread)).cast("int")
         tested = lines.select("shard", part.alias("part"), "doc_id", "line", F.lit(None).cast("binary").alias("held"))
@@ -124,10 +124,10 @@ class LineIndex:
         return both.sortWithinPartitions("shard", "part", F.col("held").isNull()).mapInArrow(probe, PROBE)
 
     def deduplicated(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with ``kept`` (text without dropped lines), ``n_lines`` and ``n_dropped``.
+        """``docs`` with ``kept`` (text without dropped lines) for ``text``, ``n_lines`` and ``n_dropped``.
 
-        A common line stays only in the last document that holds it. A null text counts as one
-        empty line.
+        A common line stays only in the last document that holds it, and in documents without a
+        key, which have no place in that order. A null text counts as one empty line.
         """
         maybe = self._probably_common(self._references(docs, 1))
         dropped = maybe.join(self.common_lines(), "line").filter("doc_id < last_doc")
@@ -157,19 +157,25 @@ def _updated(held: pd.DataFrame, turned: pd.DataFrame) -> pd.DataFrame:
 
 
 def rewritten(docs: DataFrame, shortest: int) -> DataFrame:
-    """Texts without the lines whose keys ``dropped_lines`` lists."""
-
-    def run(rows: LISTS) -> LISTS:
-        out: LISTS = {"doc_id": rows["doc_id"], "kept": [], "n_lines": [], "n_dropped": []}
-        for text, dropped in zip(rows["text"], rows["dropped_lines"], strict=True):
-            lines, gone = (text or "").split("\n"), set(dropped or ())
-            kept = [x for x in lines if line_key(x, shortest) not in gone] if gone else lines
-            out["kept"].append("\n".join(kept))
-            out["n_lines"].append(len(lines))
-            out["n_dropped"].append(len(lines) - len(kept))
-        return out
-
-    return map_lists(docs.select("doc_id", "text", "dropped_lines"), run, "doc_id long, kept string, n_lines long, n_dropped long")
+    """Texts without the lines whose keys ``dropped_lines`` lists; other columns are carried along."""
+    carried = [c for c in docs.columns if c not in ("text", "dropped_lines")]
+    schema = docs.select(*carried).schema.add("kept", "string").add("n_lines", "long").add("n_dropped", "long")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 512):
+                part = batch.slice(i, 512)
+                out: LISTS = {"kept": [], "n_lines": [], "n_dropped": []}
+                for text, dropped in zip(part["text"].to_pylist(), part["dropped_lines"].to_pylist(), strict=True):
+                    lines, gone = (text or "").split("\n"), set(dropped or ())
+                    kept = [x for x in lines if line_key(x, shortest) not in gone] if gone else lines
+                    out["kept"].append("\n".join(kept))
+                    out["n_lines"].append(len(lines))
+                    out["n_dropped"].append(len(lines) - len(kept))
+                new = [pa.array(out["kept"], pa.string()), pa.array(out["n_lines"], pa.int64()), pa.array(out["n_dropped"], pa.int64())]
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in carried), *new], [*carried, *out])
+
+    return docs.mapInArrow(run, schema)
 
 
 def deduplicate_lines(docs: DataFrame) -> DataFrame:
@@ -182,5 +188,5 @@ def deduplicate_lines(docs: DataFrame) -> DataFrame:
 
 def line_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicate the lines of all documents; counts and a digest of each remaining text."""
-    done = deduplicate_lines(read_table(spark, folder, "documents"))
+    done = deduplicate_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
     return done.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
