@@ -76,33 +76,37 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets
 
 
-def _pack(pieces: DataFrame, groups: int, turn: int, capacity: int) -> DataFrame:
+def _pack(pieces: DataFrame, groups: int, first: int, capacity: int) -> DataFrame:
+    """Deal pieces to ``groups`` groups, numbered from ``first``, and pack each group."""
+
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         lengths = rows["length"].to_numpy()
         bins, offsets = best_fit(lengths, capacity)
         spare = int(bins.max()) + 1 - least_sequences(lengths, capacity)
-        number = (turn * groups + rows["pack_group"].to_numpy()) * (1 << 32) + bins
+        number = (first + rows["pack_group"].to_numpy()) * (1 << 32) + bins
         return rows.assign(sequence_id=number, offset=offsets, spare=spare).drop(columns="pack_group")
 
-    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(groups)))
+    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece", F.lit(first)), F.lit(groups)))
     return dealt.groupBy("pack_group").applyInPandas(pack, f"{PIECE}, sequence_id long, offset long, spare long")
 
 
-def pack(pieces: DataFrame, capacity: int = 4096, group_rows: int = 6000, turns: int = 3) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 4096, group_rows: int = 6000) -> DataFrame:
     """Place every piece: ``sequence_id`` and ``offset``, gapless from 0.
 
     ``spare`` is the group's number of sequences above its certified lower bound. Groups with
-    a gap exchange their documents for at most ``turns`` turns, and a turn counts only if it
-    saves sequences. Equal lengths may land in any order. No pieces give no rows.
+    a gap exchange their documents as long as that saves sequences. Equal lengths may land in any order. No pieces give no rows.
     """
     groups = pieces.count() // group_rows + 1
     placed = stored(_pack(pieces, groups, 0, capacity), "packed")
-    for turn in range(1, turns):
+    first = groups  # no group number comes twice, so sequences of different turns stay apart
+    while True:
         gaps = placed.filter("spare > 0")
         rows, before = gaps.agg(F.count("*"), F.countDistinct("sequence_id")).first()
         if rows <= group_rows:  # one group has nobody to exchange with
             break
-        anew = stored(_pack(gaps.select("doc_id", "piece", "start", "length", "ids_crc32"), rows // group_rows + 1, turn, capacity), "packed")
+        groups = rows // group_rows + 1
+        anew = stored(_pack(gaps.select("doc_id", "piece", "start", "length", "ids_crc32"), groups, first, capacity), "packed")
+        first += groups
         if anew.select("sequence_id").distinct().count() >= before:
             break
         placed = placed.filter("spare = 0").unionByName(anew)

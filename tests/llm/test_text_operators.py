@@ -81,6 +81,26 @@ def test_packing_is_gapless_and_certified(docs, empty):
     assert packing.pack(packing.token_pieces(empty, path)).count() == 0
 
 
+def test_packing_exchanges_until_nothing_is_saved(spark, monkeypatch):
+    random = np.random.default_rng(1)
+    rows = [(i, 0, 0, int(n), 0) for i, n in enumerate(random.integers(20, 50, 1000))]
+    pieces = spark.createDataFrame(rows, packing.PIECE)
+    made, pack_groups = [], packing._pack
+
+    def counted(*args):
+        made.append(pack_groups(*args))
+        return made[-1]
+
+    monkeypatch.setattr(packing, "_pack", counted)
+    held = defaultdict(list)
+    for r in packing.pack(pieces, capacity=100, group_rows=20).collect():
+        held[r.sequence_id].append((r.offset, r.length))
+    assert sum(map(len, held.values())) == 1000 and len(made) > 3
+    for spans in held.values():
+        assert all(a + n == b for (a, n), (b, _) in zip(sorted(spans), [*sorted(spans)[1:], (sum(n for _, n in spans), 0)], strict=True))
+        assert sum(n for _, n in spans) <= 100
+
+
 def test_personal_data_is_found_behind_disguises():
     # Invented addresses and numbers, some written so as to hide them.
     text = "write to ann.lee at mail dot example dot com or bob@site.example.org, call +1 (555) 010-2000, from 10.0.0.255 not 10.0.0.256"
