@@ -42,8 +42,22 @@ SPELLED = {w: str(i) for i, w in enumerate("zero one two three four five six sev
 FOREIGN = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff\u0370-\u04ff\uff01-\uffee\U0001d400-\U0001d7ff]")
 _DIGIT_WORD = "(?:zero|one|two|three|four|five|six|seven|eight|nine)"
 NUMBER_WORDS = re.compile(rf"(?i)\b(?:plus[ -]+)?{_DIGIT_WORD}(?:[ ,-]+{_DIGIT_WORD})+\b")
+#: Accepts every digit word and a few others; much faster than the exact patterns.
+MAYBE_DIGIT_WORD = re.compile(r"(?i)\b[zotfsen](?:ero|ne|wo|hree|our|ive|ix|even|ight|ine)\b")
+#: One spelled digit before or after a digit, a dot or a written-out "dot".
+LONE_NUMBER_WORD = re.compile(
+    rf"(?i)\b(?:plus[ -]+)?{_DIGIT_WORD}\b(?=[ ,-]{{1,2}}[0-9]|\.(?:[0-9]|{_DIGIT_WORD}\b)| ?[\[({{<]? ?dot\b)"
+    rf"|(?:(?<=[0-9][ ,-])|(?<=[0-9a-z]\.)|(?<=\bdot[ \])}}>])|(?<=\bdot[\])}}>] )|(?<=\bdot [\])}}>])|(?<=\bdot [\])}}>] )){_DIGIT_WORD}\b"
+)
 WORD = re.compile(r"[a-z]+", re.I)
 AT_SIGN = re.compile(r"(?i) ?[\[({<] ?at ?[\])}>] ?| at (?=[a-z0-9-]+(?: dot | ?[\[({<] ?dot))")
+#: " at " before a plain domain, and words after which it is no address but says where.
+AT_DOMAIN = re.compile(r"(?<=[A-Za-z0-9]) at (?=(?:[a-z0-9-]+\.)+[a-z]{2,}\b)")
+PLACED = frozenset(
+    "me us him her them it you we they this that these those here there now today online more details information available is are was were be been "
+    "and or not only also free out up look looked looking see seen find found read visit visited shop store site website page blog article story "
+    "post posted published hosted live based work works worked working order ordered buy bought sold sign register start started".split()
+)
 DOT_SIGN = re.compile(r"(?i) ?[\[({<] ?dot ?[\])}>] ?|(?<=[a-z0-9]) dot (?=[a-z0-9])")
 DOT_WORD = re.compile(r"(?i)[ \[({<]dot[ \])}>]|[\[({<] ?at ?[\])}>]")
 
@@ -111,28 +125,45 @@ def plain_letter(m: re.Match) -> str:
     return LOOKALIKES.get(c) or unicodedata.normalize("NFKC", c)
 
 
-def undisguised(text: str) -> Aligned | None:
-    """The rewritten text, or None where no transducer has anything to change."""
+def at_sign(m: re.Match) -> str:
+    """An @ for " at " after what may be a name."""
+    before = WORD.findall(m.string, max(0, m.start() - 20), m.start())
+    return m[0] if before and before[-1].lower() in PLACED else "@"
+
+
+def digits_of(m: re.Match) -> str:
+    return "".join(SPELLED[w.lower()] for w in WORD.findall(m[0]))
+
+
+def undisguised(text: str) -> Iterator[Aligned]:
+    """The rewritten text, if a transducer has anything to change.
+
+    A lone digit word may belong to the number beside it or not, so such texts are given with
+    it as a digit first and then as a word.
+    """
     foreign = not text.isascii() and FOREIGN.search(text)
-    if not (foreign or DOT_WORD.search(text) or NUMBER_WORDS.search(text)):
-        return None
+    numbers = MAYBE_DIGIT_WORD.search(text) and (NUMBER_WORDS.search(text) or LONE_NUMBER_WORD.search(text))
+    if not (foreign or numbers or DOT_WORD.search(text) or AT_DOMAIN.search(text)):
+        return
     out = Aligned(text, list(range(len(text))), list(range(1, len(text) + 1)))
     if foreign:
         out = out.rewrite(FOREIGN, plain_letter)
-    out = out.rewrite(NUMBER_WORDS, lambda m: "".join(SPELLED[w.lower()] for w in WORD.findall(m[0])))
-    return out.rewrite(AT_SIGN, lambda m: "@").rewrite(DOT_SIGN, lambda m: ".")
+    out = out.rewrite(NUMBER_WORDS, digits_of)
+    forms = [out.rewrite(LONE_NUMBER_WORD, digits_of), out] if LONE_NUMBER_WORD.search(out.text) else [out]
+    for form in forms:
+        yield form.rewrite(AT_SIGN, lambda m: "@").rewrite(AT_DOMAIN, at_sign).rewrite(DOT_SIGN, lambda m: ".")
 
 
 def find_all(text: str) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]:
     """Plain spans and disguised ones that overlap no plain span of their kind."""
     plain, hidden = detect(text), {kind: [] for kind in KINDS}
-    clear = undisguised(text)
-    for kind, spans in detect(clear.text).items() if clear else ():
-        taken = {i for a, b in plain[kind] for i in range(a, b)}
-        for a, b in spans:
-            start, end = clear.starts[a], clear.ends[b - 1]
-            if taken.isdisjoint(range(start, end)):
-                hidden[kind].append((start, end))
+    for clear in undisguised(text):
+        for kind, spans in detect(clear.text).items():
+            taken = {i for a, b in plain[kind] + hidden[kind] for i in range(a, b)}
+            for a, b in spans:
+                start, end = clear.starts[a], clear.ends[b - 1]
+                if taken.isdisjoint(range(start, end)):
+                    hidden[kind].append((start, end))
     return plain, hidden
 
 

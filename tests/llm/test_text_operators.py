@@ -114,6 +114,35 @@ def test_personal_data_is_found_behind_disguises():
     assert personal_data.masked("to bob@site.example.org now") == "to [EMAIL] now"
 
 
+@pytest.mark.parametrize(("kind", "hidden"), [
+    # Invented addresses and numbers.
+    ("ip", "one nine two dot one six eight dot zero dot one"),
+    ("ip", "10 dot zero dot 0 dot seven"),
+    ("card", "4111 1111 1111 111 one"),
+    ("card", "four 111 1111 1111 1111"),
+    ("email", "jane at example.com"),
+    ("email", "jane.roe at mail.example.org"),
+])
+def test_personal_data_with_single_digit_words_and_a_bare_at(kind, hidden):
+    for before, after in (("", ""), ("ask ", " or wait")):
+        text = before + hidden + after
+        found = personal_data.find_all(text)[1]
+        assert {k: [text[a:b] for a, b in spans] for k, spans in found.items() if spans} == {kind: [hidden]}
+
+
+def test_a_digit_word_after_a_disguised_number_hides_nothing():
+    text = "４111 1111 1111 1111 one of these days"  # an invented card number
+    assert personal_data.masked(text) == "[CARD] one of these days"
+
+
+@pytest.mark.parametrize("text", [
+    "Look at example.com for more, or find us at shop.example.org.", "We met at noon. One of 12 came at 5.30, two at home.Then we left.",
+    "In 2019 one dot was red, and one 3 dot pattern was blue.", "Chapter 7 one more time, at last.",
+])
+def test_ordinary_prose_holds_no_personal_data(text):
+    assert personal_data.masked(text) == text
+
+
 def test_personal_data_of_odd_rows(docs, empty):
     rows = personal_data.personal_data(docs).collect()
     assert len(rows) == len(TEXTS) and rows[0].spans == "" and rows[0].base_sha256 == hashlib.sha256(b"").hexdigest()
