@@ -58,6 +58,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Workspace:
+    """Intermediate tables of one run, in a folder of their own that ``remove`` deletes."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder, self.tables = spark, new_folder(spark, name), 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and read it back, so that what follows starts from files."""
+        self.tables += 1
+        path = f"{self.folder}/{self.tables}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        """Delete the tables; call it once all that is read from them has been written."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def ordered_blocks(keys: DataFrame, blocks: int) -> Column:
     """A block number that rises with ``doc_id``; blocks hold about equally many rows.
 
