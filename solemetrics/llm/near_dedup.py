@@ -207,7 +207,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     shared = banded.groupBy("band").agg(F.min("node").alias("middle"), F.max("node").alias("last")).filter("middle < last")
     stars = work.keep(banded.join(shared.select("band", "middle"), "band").select("middle", "node").distinct())
     build = map_lists(
-        texts(docs).withColumnRenamed("doc_id", "node").join(stars.select("node").distinct(), "node"),
+        texts(docs).withColumnRenamed("doc_id", "node").join(stars.select("node").distinct().hint("shuffle_hash"), "node"),
         lambda rows: {"node": rows["node"], "shingles": [shingle_set(x, words).tobytes() for x in rows["text"]]},
         "node long, shingles binary",
     )
