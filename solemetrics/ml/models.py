@@ -1,7 +1,6 @@
 """Model fitting and model-side statistics on Spark.
 
-Linear and logistic regression, k-means and boosted trees are MLlib
-estimators (distributed fits over a cached input).  Silhouette, DBSCAN,
+Linear and logistic regression are MLlib estimators (distributed fits).  Silhouette, DBSCAN,
 centroid distances, variance inflation and greedy feature selection are
 composed from DataFrame operations; only fitted parameters and small
 matrices (features x features) reach the driver.
@@ -10,14 +9,11 @@ matrices (features x features) reach the driver.
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -72,50 +68,6 @@ def logistic_regression(train: DataFrame, score: DataFrame, features: list[str],
 
 # ---------------------------------------------------------------- clustering
 
-@dataclass
-class KMeansResult:
-    model: object
-    inertia: float
-    seed: int
-
-    def assign(self, df: DataFrame, features: list[str], out: str = "cluster") -> DataFrame:
-        """The nearest centre of each row; null for rows without all features."""
-        placed = self.model.transform(assemble(df, features)).drop(FEATURES)
-        return placed.withColumn("_cluster", F.when(known(features), F.col("_cluster"))).withColumnRenamed("_cluster", out)
-
-
-def kmeans_best_of(df: DataFrame, features: list[str], k: int = 5, starts: int = 10, seed: int = 42,
-                   max_iter: int = 300, parallelism: int = 4) -> KMeansResult:
-    """Best of ``starts`` seeded MLlib k-means fits by inertia (sum of squared distances).
-
-    The starts are independent fits over one cached input; up to ``parallelism``
-    of them are submitted at once (as MLlib's tuning estimators do), so their
-    small per-iteration jobs share the cluster instead of queueing.
-    """
-    data = assemble(df.filter(known(features)), features).select(FEATURES).persist()
-
-    def fit(i: int) -> KMeansResult:
-        km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-6, featuresCol=FEATURES,
-                    predictionCol="_cluster", initMode="k-means||")
-        m = km.fit(data)
-        return KMeansResult(m, m.summary.trainingCost, seed + i)
-
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            fits = list(pool.map(fit, range(starts)))
-    finally:
-        data.unpersist()
-    return min(fits, key=lambda r: (r.inertia, r.seed))
-
-
-def inertia(df: DataFrame, features: list[str], cluster: str) -> DataFrame:
-    """Sum of squared distances of rows to their cluster mean (one aggregate, one row)."""
-    cents = df.groupBy(cluster).agg(*[F.avg(c).alias(f"_m_{c}") for c in features])
-    j = df.join(cents, cluster)
-    sq = sum(((F.col(c) - F.col(f"_m_{c}")) ** 2 for c in features), F.lit(0.0))
-    return j.agg(F.sum(sq).alias("inertia"))
-
-
 def silhouette_per_row(df: DataFrame, id_col: str, features: list[str], cluster: str,
                        block_rows: int = 2000) -> DataFrame:
     """Silhouette of every complete row, Euclidean: s = (b - a) / max(a, b), 0 for a singleton cluster.
@@ -328,87 +280,3 @@ def select_features(values: DataFrame, ranked: list[tuple[str, float]], vif_limi
         if a not in accepted:
             accepted.append(a)
     return accepted
-
-
-# ---------------------------------------------------------------- boosting
-
-@dataclass
-class BoostedModel:
-    classes: list[int]
-    models: dict
-    features: list[str]
-
-    def predict(self, df: DataFrame, probs: str = "probs") -> DataFrame:
-        """Normalised one-vs-rest probabilities for every class, as an array of length k."""
-        data = assemble(df, self.features)
-        cols = []
-        for c in self.classes:
-            m = self.models.get(c)
-            if m is None:
-                cols.append(F.lit(0.0))
-                continue
-            data = m.setProbabilityCol(f"_p{c}").setRawPredictionCol(f"_r{c}").setPredictionCol(f"_y{c}") \
-                .transform(data)
-            cols.append(vector_to_array(f"_p{c}")[1])
-            data = data.drop(f"_r{c}", f"_y{c}")
-        tot = sum(cols[1:], cols[0])
-        arr = F.array(*[F.when(tot > 0, x / tot).otherwise(F.lit(1.0 / len(cols))) for x in cols])
-        out = data.withColumn(probs, arr)
-        return out.drop(FEATURES, *[f"_p{c}" for c in self.classes])
-
-
-def fit_boosted(train: DataFrame, features: list[str], label: str, weight: str | None = None,
-                classes: list[int] | None = None, rounds: int = 300, depth: int = 4, rate: float = 0.05,
-                seed: int = 42, parallelism: int = 5) -> BoostedModel:
-    """Weighted multi-class boosted trees as one MLlib GBT per class (one-vs-rest).
-
-    MLlib's GBT is binary; the per-class probabilities are normalised to sum to 1.
-    A class absent from training keeps probability 0.
-    """
-    classes = classes or list(range(5))
-    data = assemble(train, features)
-    data = data.select(FEATURES, label, *( [weight] if weight else [])).persist()
-
-    def fit(c: int):
-        d = data.withColumn("_bin", (F.col(label) == c).cast("double"))
-        gbt = GBTClassifier(featuresCol=FEATURES, labelCol="_bin", maxIter=rounds, maxDepth=depth,
-                            stepSize=rate, seed=seed, weightCol=weight, lossType="logistic")
-        return c, gbt.fit(d)
-
-    try:
-        present = {r[0] for r in data.select(label).distinct().collect()}
-        todo = [c for c in classes if c in present]
-        # The class models are independent fits over one cached input; submitting them
-        # together (like MLlib's OneVsRest parallelism) keeps the executors busy.
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(todo) or 1))) as pool:
-            models = dict(pool.map(fit, todo))
-    finally:
-        data.unpersist()
-    return BoostedModel(classes, models, features)
-
-
-def split_statistics(model: BoostedModel, spark, path: str) -> DataFrame:
-    """Per feature: mean split gain and split count over every tree of every class model.
-
-    The trees are saved (under ``path``) and their node table read back as a
-    DataFrame, so the statistics are an ordinary aggregate.
-    """
-    frames = []
-    for c, m in model.models.items():
-        p = f"{path}/class_{c}"
-        m.write().overwrite().save(p)
-        nodes = spark.read.parquet(f"{p}/data")
-        frames.append(nodes.select(F.col("nodeData.gain").alias("gain"),
-                                   F.col("nodeData.split.featureIndex").alias("fi"),
-                                   F.col("nodeData.leftChild").alias("left")))
-    names = spark.createDataFrame([(i, f) for i, f in enumerate(model.features)], "fi int, feature string")
-    if not frames:
-        return names.select("feature", F.lit(0.0).alias("gain"), F.lit(0).cast("bigint").alias("weight"))
-    allnodes = frames[0]
-    for f in frames[1:]:
-        allnodes = allnodes.unionByName(f)
-    splits = allnodes.filter(F.col("left") >= 0).groupBy("fi").agg(F.avg("gain").alias("gain"),
-                                                                   F.count(F.lit(1)).alias("weight"))
-    return names.join(splits, "fi", "left").select(
-        "feature", F.coalesce("gain", F.lit(0.0)).alias("gain"),
-        F.coalesce("weight", F.lit(0)).cast("bigint").alias("weight"))

@@ -6,25 +6,31 @@ classes, fit boosted five-class trees, tune the top-tier override threshold on
 validation products, select features by fused importance ranks and variance
 inflation, refit, and compare both models with and without the override.
 
-The feature table is computed once and check-pointed (lineage cut in the
-shared checkpoint folder) before the fits, so iterative MLlib jobs never
-recompute the feature pipeline.
+The feature table is computed once and check-pointed (lineage cut in the shared checkpoint
+folder) before the fits. Fitted models are saved: every job that scores trades takes the folder
+of saved models, and fits and saves new ones only where it gets none.
 """
 
 from __future__ import annotations
 
+import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from solemetrics.ml import clustering as CU
 from solemetrics.ml import models as ML
 from solemetrics.ml import prepare as PR
+from solemetrics.ml.boosting import BoostedTrees, fit_boosted_trees
 from solemetrics.operators import cleaning as CL
 from solemetrics.operators import evaluation as EV
 from solemetrics.plans import features as FT
 from solemetrics.plans import queries as Q
-from solemetrics.session import checkpoint_dir
+from solemetrics.session import checkpoint_dir, run_folder
+
+log = logging.getLogger(__name__)
 
 K_TIERS = 5
 TOP_TIER = 4
@@ -39,10 +45,12 @@ def split_grouped(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_inputs(df: DataFrame) -> DataFrame:
-    """The 22 inputs in training order; nulls become 0 (MLlib trees take no nulls)."""
+    """The 22 inputs in training order; averages over earlier trades are 0 where there are none yet."""
     types = {"is_collaboration": "int", "golden_size": "int", "days_since_release": "int"}
-    return df.withColumns({c: F.coalesce(F.col(c).cast(types.get(c, "double")), F.lit(0).cast(types.get(c, "double")))
-                           for c in FT.MODEL_INPUTS})
+    cols = {c: F.col(c).cast("int" if c in CL.COLOR_COLUMNS else types.get(c, "double")) for c in FT.MODEL_INPUTS}
+    for c in ("rolling_price_std", "trade_interval_density", "recent_avg_premium_5"):
+        cols[c] = F.coalesce(cols[c], F.lit(0.0))
+    return df.withColumns(cols)
 
 
 def modelling_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +69,7 @@ def premium_tier_table(table: DataFrame, k: int = K_TIERS, starts: int = 10) ->
     is_fit = F.col("part") != "test"
     scaler = PR.fit_standardizer(table.filter(is_fit), ["log_premium_ratio"])
     z = scaler.transform(table, ["z_premium"])
-    best = ML.kmeans_best_of(z.filter(is_fit), ["z_premium"], k=k, starts=starts)
+    best = CU.kmeans_best_of(z.filter(is_fit), ["z_premium"], k=k, starts=starts)
     labelled = best.assign(z, ["z_premium"], "cluster")
     tiers = ML.ordered_tiers(labelled, "cluster", "premium_ratio", is_fit, "target_label")
     return tiers
@@ -85,54 +93,75 @@ def weighted(train: DataFrame, label: str = "target_label") -> DataFrame:
 
 @dataclass
 class TierModels:
-    table: DataFrame
-    full: ML.BoostedModel
-    refined: ML.BoostedModel
-    threshold: float
-    selected: list[str]
-    importance: DataFrame
+    """Both tier models; the refined one also keeps the override threshold in its notes."""
 
+    full: BoostedTrees
+    refined: BoostedTrees
 
-def fit_tier_models(spark: SparkSession, folder: str, rounds: int = ROUNDS) -> TierModels:
-    table = premium_tier_table(modelling_table(spark, folder)).checkpoint()
-    train = table.filter(F.col("part") != "test")
-    feats = FT.MODEL_INPUTS
-    full = ML.fit_boosted(weighted(train), feats, "target_label", "_w", list(range(K_TIERS)), rounds, DEPTH, RATE)
+    @property
+    def threshold(self) -> float:
+        return self.refined.notes["threshold"]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.full.save(spark, f"{path}/full")
+        self.refined.save(spark, f"{path}/refined")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TierModels:
+        return cls(BoostedTrees.load(spark, f"{path}/full"), BoostedTrees.load(spark, f"{path}/refined"))
+
+
+def tier_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades with their split part, model inputs and tier (check-pointed)."""
+    return premium_tier_table(modelling_table(spark, folder)).checkpoint()
 
-    inner = table.filter(F.col("part") == "train")
-    valid = table.filter(F.col("part") == "valid")
-    tuner = ML.fit_boosted(weighted(inner), feats, "target_label", "_w", list(range(K_TIERS)), rounds, DEPTH, RATE)
-    scored = EV.with_prediction(tuner.predict(valid), "probs", "pred", "conf")
+
+def _fit(train: DataFrame, features: list[str], rounds: int) -> BoostedTrees:
+    return fit_boosted_trees(weighted(train), features, "target_label", "_w", K_TIERS, rounds, DEPTH, RATE)
+
+
+def fit_tier_models(spark: SparkSession, table: DataFrame, rounds: int = ROUNDS) -> TierModels:
+    """Fit the full model, tune the top-tier override, select features and fit the refined model.
+
+    ``table`` has the columns of ``tier_table``. Test products take no part.
+    """
+    train = table.filter(F.col("part") != "test")
+    with ThreadPoolExecutor(2) as pool:  # two independent fits
+        tuner = pool.submit(_fit, table.filter(F.col("part") == "train"), FT.MODEL_INPUTS, rounds)
+        full = pool.submit(_fit, train, FT.MODEL_INPUTS, rounds).result()
+        tuner = tuner.result()
+    scored = EV.with_prediction(tuner.predict(table.filter(F.col("part") == "valid")), "probs", "pred", "conf")
     tuned = EV.tune_override_threshold(scored, "target_label", "probs", "pred", OVERRIDE_GRID, TOP_TIER)
-    th = tuned.filter("best").select("th").first()
-    threshold = float(th[0]) if th else OVERRIDE_GRID[0]
+    best = tuned.filter("best").select("th").first()
 
-    imp = ML.split_statistics(full, spark, f"{checkpoint_dir(spark)}/tier_model_trees")
+    imp = full.importance(spark)
     ranked = ML.rank_fusion(imp).join(imp, "feature").orderBy("order").select("feature", "weight").collect()
     numeric = [(r["feature"], r["weight"]) for r in ranked if r["feature"] in FT.NUMERIC_INPUTS]
-    selected = ML.select_features(train, numeric, 10.0, 12, always=CL.COLOR_COLUMNS)
-    refined = ML.fit_boosted(weighted(train), selected, "target_label", "_w", list(range(K_TIERS)),
-                             rounds, DEPTH, RATE)
-    return TierModels(table, full, refined, threshold, selected, imp)
+    refined = _fit(train, ML.select_features(train, numeric, 10.0, 12, always=CL.COLOR_COLUMNS), rounds)
+    refined.notes["threshold"] = float(best[0]) if best else OVERRIDE_GRID[0]
+    return TierModels(full, refined)
 
 
-def boosted_multiclass(spark: SparkSession, folder: str, rounds: int = ROUNDS) -> DataFrame:
+def saved_tier_models(spark: SparkSession, table: DataFrame, models: str | None) -> TierModels:
+    """The models saved in ``models``, or new ones, which are then saved in a folder of their own."""
+    if models is None:
+        models = run_folder(spark, "tier-models")
+        fit_tier_models(spark, table).save(spark, models)
+        log.info("tier models in %s", models)
+    return TierModels.load(spark, models)
+
+
+def boosted_multiclass(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted five-class boosted trees on the 22 inputs; probabilities for test trades."""
-    table = premium_tier_table(modelling_table(spark, folder)).checkpoint()
-    train = table.filter(F.col("part") != "test")
-    model = ML.fit_boosted(weighted(train), FT.MODEL_INPUTS, "target_label", "_w", list(range(K_TIERS)),
-                           rounds, DEPTH, RATE)
+    table = tier_table(spark, folder)
+    model = _fit(table.filter(F.col("part") != "test"), FT.MODEL_INPUTS, ROUNDS)
     scored = EV.with_prediction(model.predict(table.filter(F.col("part") == "test")), "probs", "pred", "conf")
     return scored.select("product_id", "trade_date", "size", "target_label", "pred", "conf", "probs")
 
 
-def feature_importance(spark: SparkSession, folder: str, rounds: int = ROUNDS) -> DataFrame:
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Mean split gain and split count per input of the boosted model."""
-    table = premium_tier_table(modelling_table(spark, folder)).checkpoint()
-    train = table.filter(F.col("part") != "test")
-    model = ML.fit_boosted(weighted(train), FT.MODEL_INPUTS, "target_label", "_w", list(range(K_TIERS)),
-                           rounds, DEPTH, RATE)
-    return ML.split_statistics(model, spark, f"{checkpoint_dir(spark)}/importance_trees")
+    return _fit(tier_table(spark, folder).filter(F.col("part") != "test"), FT.MODEL_INPUTS, ROUNDS).importance(spark)
 
 
 def _score_both(m: TierModels, rows: DataFrame) -> DataFrame:
@@ -145,21 +174,22 @@ def _score_both(m: TierModels, rows: DataFrame) -> DataFrame:
     return s
 
 
-def tier_model(spark: SparkSession, folder: str, rounds: int = ROUNDS) -> DataFrame:
+def tier_model(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
     """Leaderboard of the full and refined models, plain and with the tuned override, on test products."""
-    m = fit_tier_models(spark, folder, rounds)
-    s = _score_both(m, m.table.filter(F.col("part") == "test"))
+    table = tier_table(spark, folder)
+    m = saved_tier_models(spark, table, models)
+    s = _score_both(m, table.filter(F.col("part") == "test"))
     board = EV.leaderboard(s, "target_label", {("m1", "plain"): "m1_pred", ("m1", "th4"): "m1_pred_th4",
                                                ("m2", "plain"): "m2_pred", ("m2", "th4"): "m2_pred_th4"})
-    return board.withColumns({"threshold": F.lit(m.threshold),
-                              "features": F.lit(",".join(m.selected))})
+    return board.withColumns({"threshold": F.lit(m.threshold), "features": F.lit(",".join(m.refined.features))})
 
 
-def prediction_report(spark: SparkSession, folder: str, rounds: int = ROUNDS) -> DataFrame:
+def prediction_report(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
     """Per test trade: keys, true tier, both models' label, confidence and text, with and without the
     override, and five probabilities each."""
-    m = fit_tier_models(spark, folder, rounds)
-    s = _score_both(m, m.table.filter(F.col("part") == "test"))
+    table = tier_table(spark, folder)
+    m = saved_tier_models(spark, table, models)
+    s = _score_both(m, table.filter(F.col("part") == "test"))
     cols = ["product_id", "trade_date", "size", F.col("target_label").alias("true_label")]
     for p in ("m1", "m2"):
         cols += [F.col(f"{p}_pred"), F.col(f"{p}_conf"), EV.describe_tiers(F.col(f"{p}_pred")).alias(f"{p}_diag"),
@@ -170,13 +200,28 @@ def prediction_report(spark: SparkSession, folder: str, rounds: int = ROUNDS) ->
     return s.select(*cols)
 
 
-def compare_models(spark: SparkSession, folder: str, rounds: int = ROUNDS) -> DataFrame:
+def _serving_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return FT.serving_features(Q.trade_features(spark, folder), with_colors=True)
+
+
+def compare_models(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
     """Score unseen (test-product) trades from their serving inputs with both models; flag agreement."""
-    m = fit_tier_models(spark, folder, rounds)
-    serving = model_inputs(FT.serving_features(Q.trade_features(spark, folder), with_colors=True))
-    unseen = serving.join(split_grouped(spark, folder).filter(F.col("part") == "test"), "product_id", "left_semi")
+    m = TierModels.load(spark, models) if models else saved_tier_models(spark, tier_table(spark, folder), None)
+    unseen = _serving_rows(spark, folder).join(split_grouped(spark, folder).filter(F.col("part") == "test"), "product_id", "left_semi")
     s = _score_both(m, unseen)
     return s.select("product_id", "trade_date", "m1_pred", "m2_pred",
                     (F.col("m1_pred") == F.col("m2_pred")).alias("agree"),
                     "m1_pred_th4", "m2_pred_th4",
                     (F.col("m1_pred_th4") == F.col("m2_pred_th4")).alias("agree_th4"))
+
+
+def tier_scores(rows: DataFrame, model: BoostedTrees) -> DataFrame:
+    """Most probable tier of each row, its probability and all five; only the model's features are read."""
+    s = EV.with_prediction(model.predict(rows, "probabilities"), "probabilities", "pred", "confidence")
+    return s.select("product_id", "trade_date", "size", "pred", "confidence", "probabilities")
+
+
+def score_saved_model(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
+    """Score all trades that have their inputs with the saved refined model; without one, fit and save it first."""
+    m = TierModels.load(spark, models) if models else saved_tier_models(spark, tier_table(spark, folder), None)
+    return tier_scores(_serving_rows(spark, folder), m.refined)

@@ -1,23 +1,135 @@
-"""Training settings of the tier models."""
+"""Boosted trees, k-means and the tier jobs on small invented rows."""
 
+import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from solemetrics.ml import boosting, clustering
+from solemetrics.ml.boosting import BoostedTrees, fit_boosted_trees
+from solemetrics.plans import features as FT
 from solemetrics.plans import modelling as M
+from solemetrics.session import run_folder
+
+
+def invented(rows=3000, seed=1):
+    """Five labels that depend on two numbers, a flag and on whether a third number is missing."""
+    random = np.random.default_rng(seed)
+    out = pd.DataFrame({"a": random.normal(size=rows), "b": random.normal(size=rows), "flag": random.integers(0, 2, rows), "c": random.normal(size=rows), "same": 1.0})
+    out.loc[random.random(rows) < 0.3, "c"] = None
+    out["y"] = np.digitize(out["a"] * out["b"] + out["flag"] + out["c"].isna() + random.normal(0, 0.1, rows), [-0.3, 0.3, 0.9, 1.5])
+    out["id"] = range(rows)
+    return out
+
+
+INPUTS = ["a", "b", "flag", "c", "same"]
+
+
+@pytest.fixture(scope="module")
+def fitted(spark):
+    rows = spark.createDataFrame(invented()).withColumn("c", F.when(~F.isnan("c"), F.col("c")))
+    return rows, fit_boosted_trees(rows.filter("id % 4 > 0"), INPUTS, "y", rounds=60, rate=0.2)
+
+
+def test_held_out_rows_are_told_apart(fitted):
+    rows, model = fitted
+    found = model.predict(rows.filter("id % 4 = 0")).select("y", "probs").toPandas()
+    probs = np.stack(found["probs"])
+    assert np.allclose(probs.sum(1), 1, atol=1e-9) and (probs >= 0).all()
+    assert (probs.argmax(1) == found["y"]).mean() > 0.75 > 2 * found["y"].value_counts(normalize=True).max()
+
+
+def test_saved_model_scores_alike_in_another_session(spark, fitted):
+    rows, model = fitted
+    path = run_folder(spark, "test-model")
+    model.save(spark, path)
+    again = BoostedTrees.load(spark.newSession(), path)
+    assert again.features == INPUTS
+    one = {r.id: r.probs for r in model.predict(rows).select("id", "probs").collect()}
+    few = again.predict(rows.filter("id < 40").unionByName(rows.filter("id = 7")).repartition(7)).select("id", "probs").collect()
+    assert len(few) == 41 and all(r.probs == one[r.id] for r in few)
+
+
+def test_importance_counts_the_splits_of_used_features(spark, fitted):
+    found = {r.feature: r for r in fitted[1].importance(spark).collect()}
+    assert found["same"].weight == 0 and found["same"].gain == 0
+    assert sum(r.weight for r in found.values()) == (fitted[1].trees["feature"] >= 0).sum()
+    assert min(found[f].gain for f in ("a", "b", "flag", "c")) > 0
+
+
+def test_first_split_is_the_best_of_all(spark):
+    """Every feature, cut and side of missing values is tried for the first tree of the first class."""
+    data = invented(60, seed=4)
+    rows = spark.createDataFrame(data).withColumn("c", F.when(~F.isnan("c"), F.col("c")))
+    slope, bend = 0.2 - (data["y"] == 0), 2 * 0.2 * 0.8
+
+    def score(of):
+        return slope[of].sum() ** 2 / (bend * of.sum() + boosting.SHRINK)
+
+    best = 0
+    for f in INPUTS:
+        for cut in data[f].dropna().unique():
+            for side in (False, True):
+                left = (data[f] <= cut) | (data[f].isna() & side)
+                if min(left.sum(), (~left).sum()) * bend >= boosting.LEAST_LEAF:
+                    best = max(best, score(left) + score(~left) - score(left | ~left))
+    trees = fit_boosted_trees(rows, INPUTS, "y", rounds=1).trees
+    assert trees.query("round == 0 and `class` == 0 and node == 1")["gain"].item() == pytest.approx(best)
+
+
+def test_nothing_to_learn_from(spark):
+    rows = spark.createDataFrame(invented(20)).withColumn("y", F.lit(None).cast("int"))
+    model = fit_boosted_trees(rows, INPUTS, "y", rounds=3)
+    assert {tuple(r.probs) for r in model.predict(rows).collect()} == {(0.2,) * 5}
+
+
+def test_clusters_rest_at_their_means(spark):
+    random = np.random.default_rng(2)
+    x = np.concatenate([random.normal(m, 0.5, (300, 2)) for m in ((0, 0), (5, 0), (0, 5), (5, 5))])
+    rows = spark.createDataFrame(pd.DataFrame(x, columns=["x", "y"])).union(spark.createDataFrame([(None, 1.0)], "x double, y double"))
+    for sample in (100_000, 200):  # starts from all rows, and from some
+        found = clustering.kmeans_best_of(rows, ["x", "y"], k=4, sample_rows=sample)
+        placed = found.assign(rows, ["x", "y"]).toPandas()
+        assert placed["cluster"].isna().sum() == 1
+        held = placed.dropna().groupby("cluster")[["x", "y"]].mean().to_numpy()
+        assert np.allclose(held, found.centres)
+        parts = x.reshape(4, 300, 2)
+        assert found.inertia <= ((parts - parts.mean(1, keepdims=True)) ** 2).sum() * 1.001
+
+
+def tier_rows(spark):
+    random = np.random.default_rng(6)
+    data = pd.DataFrame({c: random.integers(0, 2, 600) if c.startswith("color") else random.normal(size=600) for c in FT.MODEL_INPUTS})
+    data["target_label"] = np.digitize(data["recent_avg_premium_5"], [-1, -0.3, 0.3, 1])
+    data["product_id"], data["trade_date"] = "1", "2024-01-01"
+    data["part"] = random.choice(["train", "train", "valid", "test"], 600)
+    return spark.createDataFrame(data)
+
+
+def test_tier_models_keep_features_and_threshold(spark):
+    table = tier_rows(spark)
+    models = M.fit_tier_models(spark, table, rounds=8)
+    path = run_folder(spark, "test-tiers")
+    models.save(spark, path)
+    again = M.TierModels.load(spark, path)
+    assert again.full.features == FT.MODEL_INPUTS and again.threshold == models.threshold in M.OVERRIDE_GRID
+    assert again.refined.features == models.refined.features and "recent_avg_premium_5" in again.refined.features
+    scored = M.tier_scores(table.drop("target_label", "part"), again.refined)
+    assert scored.columns == ["product_id", "trade_date", "size", "pred", "confidence", "probabilities"] and scored.count() == 600
 
 
 class Fitted(Exception):
     """Carries the settings of the first fit, which then need not run."""
 
 
-@pytest.mark.parametrize("job", [M.boosted_multiclass, M.feature_importance, M.tier_model, M.prediction_report, M.compare_models])
+@pytest.mark.parametrize("job", [M.boosted_multiclass, M.feature_importance, M.tier_model, M.prediction_report, M.compare_models, M.score_saved_model])
 def test_jobs_train_all_rounds(spark, monkeypatch, job):
     def fit(train, features, label, weight, classes, rounds, depth, rate):
         raise Fitted(rounds, depth, rate)
 
     table = spark.createDataFrame([("1", "train", 0)], "product_id string, part string, target_label int")
-    monkeypatch.setattr(M, "modelling_table", lambda spark, folder: table)
-    monkeypatch.setattr(M, "premium_tier_table", lambda table: table)
-    monkeypatch.setattr(M.ML, "fit_boosted", fit)
+    monkeypatch.setattr(M, "tier_table", lambda spark, folder: table)
+    monkeypatch.setattr(M, "fit_boosted_trees", fit)
     with pytest.raises(Fitted) as settings:
         job(spark, "unused")
     assert settings.value.args == (300, 4, 0.05)
