@@ -1,6 +1,6 @@
 """Model fitting and model-side statistics on Spark.
 
-Linear and logistic regression are MLlib estimators (distributed fits).  Silhouette, DBSCAN,
+Linear and logistic regression are MLlib estimators (distributed fits).  Silhouette,
 centroid distances, variance inflation and greedy feature selection are
 composed from DataFrame operations; only fitted parameters and small
 matrices (features x features) reach the driver.
@@ -20,7 +20,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from solemetrics.session import checkpoint_dir
 
 FEATURES = "_features"
 
@@ -146,60 +145,6 @@ def centroid_separation(df: DataFrame, label: str, features: list[str]) -> DataF
                         (F.col("distance") == mx).alias("is_max"))
 
 
-def dbscan(df: DataFrame, id_col: str, features: list[str], eps: float = 0.5, min_samples: int = 5) -> DataFrame:
-    """DBSCAN (Ester et al., 1996): core flags and cluster ids; noise is -1.
-
-    Neighbours come from an equi-join on grid cells of side ``eps`` (each point
-    probes its 3^d neighbouring cells), filtered by the exact distance.
-    Clusters are connected components of core points, found by min-label
-    propagation with the lineage cut by checkpoints; a border point joins the
-    smallest adjacent cluster.  Clusters are numbered from 0 by their smallest core id.
-    """
-    d = len(features)
-    pts = df.select(F.col(id_col).alias("id"), *[F.col(c).cast("double").alias(f"x{i}")
-                                                 for i, c in enumerate(features)])
-    pts = pts.withColumn("cell", F.array(*[F.floor(F.col(f"x{i}") / eps).cast("long") for i in range(d)]))
-    offsets = F.array(*[F.array(*[F.lit(o) for o in off]) for off in _offsets(d)])
-    probes = pts.select("id", *[f"x{i}" for i in range(d)],
-                        F.explode(F.transform(offsets, lambda o: F.zip_with(F.col("cell"), o, lambda a, b: a + b)))
-                        .alias("cell"))
-    right = pts.select(F.col("id").alias("nid"), *[F.col(f"x{i}").alias(f"y{i}") for i in range(d)], "cell")
-    dist2 = sum(((F.col(f"x{i}") - F.col(f"y{i}")) ** 2 for i in range(d)), F.lit(0.0))
-    edges = probes.join(right, "cell").filter(dist2 <= eps * eps).select("id", "nid")
-    degree = edges.groupBy("id").agg(F.count(F.lit(1)).alias("deg"))
-    core = degree.filter(F.col("deg") >= min_samples).select("id")
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    ce = edges.join(core, "id", "left_semi").join(core.withColumnRenamed("id", "nid"), "nid", "left_semi")
-    ce = ce.checkpoint()
-    labels = core.withColumn("label", F.col("id")).checkpoint()
-    while True:
-        prop = ce.join(labels.withColumnRenamed("id", "nid").withColumnRenamed("label", "nl"), "nid") \
-            .groupBy("id").agg(F.min("nl").alias("nl"))
-        new = labels.join(prop, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old")) \
-            .limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    border = edges.join(labels.withColumnRenamed("id", "nid"), "nid").join(core, "id", "left_anti") \
-        .groupBy("id").agg(F.min("label").alias("blabel"))
-    numbers = labels.select("label").distinct().withColumn(
-        "number", F.row_number().over(Window.orderBy("label")) - 1)  # one row for each cluster
-    out = pts.select("id").join(labels, "id", "left").join(border, "id", "left")
-    out = out.withColumn("label_or_border", F.coalesce("label", "blabel")) \
-        .join(numbers.withColumnRenamed("label", "label_or_border"), "label_or_border", "left")
-    return out.select(F.col("id").alias(id_col), F.col("label").isNotNull().alias("is_core"),
-                      F.coalesce("number", F.lit(-1)).cast("int").alias("cluster"))
-
-
-def _offsets(d: int):
-    if d == 0:
-        return [[]]
-    return [[o] + rest for o in (-1, 0, 1) for rest in _offsets(d - 1)]
-
-
 # ---------------------------------------------------------------- collinearity and selection
 
 def gram(df: DataFrame, cols: list[str]) -> tuple[np.ndarray, np.ndarray, int]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI-safe casts are written explicitly with try_*,
 # AQE re-plans joins from runtime sizes (broadcast only when the measured side is
@@ -52,6 +52,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table beside the checkpoints and read it back.
+
+    This cuts the lineage, and unlike ``checkpoint()`` the planner then knows the real size.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, setting ``fallback`` only when none is set."""
     d = spark.conf.get("spark.checkpoint.dir", None)
