@@ -96,7 +96,3 @@ def release_dates(ledger_typed: DataFrame) -> DataFrame:
             .groupBy("product_id")
             .agg(F.min(F.struct("collected_at", "release_date")).alias("_f"))
             .select("product_id", F.col("_f.release_date").alias("release_date")))
-
-
-def parse_end_date(d) -> str:
-    return d.isoformat() if isinstance(d, dt.date) else str(d)
