@@ -121,7 +121,8 @@ def split_grouped(df: DataFrame, group_col: str, test_fraction: float = 0.2, see
 
 
 def balanced_weights(df: DataFrame, label: str) -> DataFrame:
-    """weight = n / (classes * n_label) for each label present."""
+    """weight = n / (classes * n_label) for each label present; rows without a label do not count."""
+    df = df.filter(F.col(label).isNotNull())
     c = df.groupBy(label).agg(F.count(F.lit(1)).alias("n_label"))
     n = df.select(F.count(F.lit(1))).scalar()
     k = c.select(F.count(F.lit(1))).scalar()

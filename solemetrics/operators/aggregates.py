@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solemetrics.functions.cleaning import GOLDEN_SIZES, is_golden_exact
+from solemetrics.operators.medians import exact_medians
 
 
 def product_rollup(products: DataFrame, trades: DataFrame) -> DataFrame:
@@ -57,19 +58,14 @@ def table_profile(trades: DataFrame, price: str = "price") -> DataFrame:
 
 
 def exact_median(trades: DataFrame, key: str = "product_id", value: str = "price") -> DataFrame:
-    """Exact median per key, nulls ignored; the mean of the two middle values for even counts.
-
-    Spark's ``median`` keeps a value->count map per group and merges partial
-    maps, so its memory follows the number of distinct values, not of rows.
-    """
-    v = trades.filter(F.col(value).isNotNull())
-    return v.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.median(value).alias(f"median_{value}"))
+    """Exact median per key, nulls ignored; the mean of the two middle values for even counts."""
+    return exact_medians(trades, [key], value, f"median_{value}")
 
 
 def impute_median(df: DataFrame, col: str) -> DataFrame:
     """Replace nulls in ``col`` by the exact median of its non-null values over all rows."""
-    med = df.agg(F.median(col)).scalar()
-    return df.withColumn(col, F.coalesce(F.col(col), med))
+    row = exact_medians(df, [], col).first()
+    return df.withColumn(col, F.coalesce(F.col(col), F.lit(row["median"] if row else None)))
 
 
 def predicate_counts(df: DataFrame, conditions: dict) -> DataFrame:
@@ -84,8 +80,8 @@ def predicate_counts(df: DataFrame, conditions: dict) -> DataFrame:
 def group_rate(df: DataFrame, flag_cols: list[str], outcome: str, prefix: str = "color_") -> DataFrame:
     """Mean outcome over rows with each 0/1 flag set; is_top marks the highest rate.
 
-    Ties go to the alphabetically smallest group.  One pass over the rows; the
-    ranking runs over one row per flag.
+    Ties go to the alphabetically smallest group; a flag that no row has gets no rate.  One pass
+    over the rows; the ranking runs over one row per flag.
     """
     aggs = []
     for c in flag_cols:
@@ -96,9 +92,9 @@ def group_rate(df: DataFrame, flag_cols: list[str], outcome: str, prefix: str =
                               F.col(f"{c}__n").cast("bigint").alias("n"),
                               F.try_divide(F.col(f"{c}__s").cast("double"), F.col(f"{c}__n")).alias("rate"))
                      for c in flag_cols])
-    long = one.select(F.explode(rows).alias("_r")).select("_r.*").filter(F.col("n") > 0)
+    long = one.select(F.explode(rows).alias("_r")).select("_r.*")
     w = Window.partitionBy(F.lit(1)).orderBy(F.desc("rate"), F.asc("color"))
-    return long.withColumn("is_top", F.row_number().over(w) == 1)
+    return long.withColumn("is_top", (F.row_number().over(w) == 1) & F.col("rate").isNotNull())
 
 
 def histogram(values: DataFrame, col: str, bins: int = 10) -> DataFrame:
@@ -137,13 +133,14 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     for i, a in enumerate(cols):
         for j, b in enumerate(cols[i:], i):
             both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            aggs += [F.count_if(both).alias(f"n{i}_{j}"), F.corr(a, b).alias(f"r{i}_{j}")]
+            spread = F.stddev_pop(F.when(both, F.col(a))) * F.stddev_pop(F.when(both, F.col(b)))
+            aggs += [F.count_if(both).alias(f"n{i}_{j}"), F.try_divide(F.covar_pop(a, b), spread).alias(f"r{i}_{j}")]
             pairs.append((a, b, f"{i}_{j}"))
     one = x.agg(*aggs)
 
     def r_of(k):
         r = F.col(f"r{k}")
-        return F.when((F.col(f"n{k}") >= 2) & ~F.isnan(r), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
+        return F.when((F.col(f"n{k}") >= 2) & r.isNotNull() & ~F.isnan(r), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
 
     rows = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
                               F.col(f"n{k}").cast("bigint").alias("n"), r_of(k).alias("r"))

@@ -8,7 +8,6 @@ product never lands whole in one task.
 from __future__ import annotations
 
 import re
-import warnings
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -247,22 +246,6 @@ def conform_products(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- shards
 
-def union_shards(shards: list[tuple[str, DataFrame | None]], shard_col: str = "shard") -> DataFrame:
-    """Bag union by column name of named shards; absent columns null; missing shards skipped."""
-    present = []
-    for name, df in shards:
-        if df is None:
-            warnings.warn(f"shard {name} does not exist; skipped", UserWarning)
-            continue
-        present.append(df.withColumn(shard_col, F.lit(name)))
-    if not present:
-        raise ValueError("no shard exists")
-    out = present[0]
-    for df in present[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out
-
-
 def merge_shards_table(table: DataFrame, shard_col: str = "source_file") -> DataFrame:
     """A table whose rows already carry their shard name, in the merged layout."""
     return table.select(F.col(shard_col).alias("shard"), "line_no", "product_id", "size", "price", "trade_date")

@@ -12,6 +12,7 @@ from solemetrics.functions.cleaning import normalize_id
 from solemetrics.ml.models import linear_regression
 from solemetrics.ml.prepare import fit_standardizer
 from solemetrics.operators import cleaning as CL
+from solemetrics.operators.medians import exact_medians
 from solemetrics.plans import features as FT
 from solemetrics.session import checkpoint_dir
 from solemetrics.sources.tables import Tables
@@ -51,11 +52,13 @@ def premium_by_week(trades: DataFrame, products: DataFrame) -> DataFrame:
     premium = F.try_divide(F.col("price") - F.col("release_price"), F.col("release_price"))
     week = F.floor(F.datediff("trade_date", "release_date") / 7).cast("int")
     t = t.select("is_collaboration", week.alias("week"), "product_id", premium.alias("premium"))
-    return t.groupBy("is_collaboration", "week").agg(
+    weeks = t.groupBy("is_collaboration", "week").agg(
         F.count("*").alias("trades"),
         F.countDistinct("product_id").alias("products"),
-        F.percentile("premium", F.lit(0.5)).alias("median_premium"),
         F.avg(F.when(F.col("premium") > 0, 1.0).otherwise(0.0)).alias("share_above"))
+    medians = exact_medians(t, ["is_collaboration", "week"], "premium", "median_premium")
+    same = weeks["is_collaboration"].eqNullSafe(medians["is_collaboration"]) & weeks["week"].eqNullSafe(medians["week"])
+    return weeks.join(medians, same, "left").select(weeks["is_collaboration"], weeks["week"], "trades", "products", "median_premium", "share_above")
 
 
 def release_curve(spark: SparkSession, folder: str) -> DataFrame:
