@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,6 +59,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of a query as soon as it ends.
+
+    For queries whose result is written: what follows reads that, never the query again.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def stored_lean(df: DataFrame, name: str) -> DataFrame:
+    """As ``stored``, without leaving shuffle files behind; ``df`` itself must not run again."""
+    with shuffles_removed(df.sparkSession):
+        return stored(df, name)
+
+
 class Workspace:
     """Intermediate tables of one run, in a folder of their own that ``remove`` deletes."""
 
@@ -68,7 +90,8 @@ class Workspace:
         """Write ``df`` and read it back, so that what follows starts from files."""
         self.tables += 1
         path = f"{self.folder}/{self.tables}"
-        df.write.parquet(path)
+        with shuffles_removed(self.spark):
+            df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def remove(self) -> None:

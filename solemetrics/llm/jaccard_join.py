@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solemetrics.llm.common import LISTS, map_lists, shuffle_partitions, stored, texts
+from solemetrics.llm.common import LISTS, map_lists, shuffle_partitions, stored_lean, texts
 from solemetrics.sources.tables import read_table
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -185,7 +185,7 @@ def _part(members: DataFrame, percent: int, most: int) -> DataFrame:
     Where even a ring is too large, every two of its blocks meet in one cell.
     """
     sizes = members.groupBy("region").agg(F.count("*").alias("size"))
-    large = stored(sizes.filter(F.col("size") > most), "large-regions")
+    large = stored_lean(sizes.filter(F.col("size") > most), "large-regions")
     if large.isEmpty():
         return members.withColumn("cell", F.lit("0"))
     small = members.join(large, "region", "left_anti").withColumn("cell", F.lit("0"))
@@ -202,7 +202,7 @@ def _part(members: DataFrame, percent: int, most: int) -> DataFrame:
         return pd.Series(found)
 
     rings = members.join(pivots, "region").withColumn("own", ring("shingles", "pivot")).drop("pivot")
-    rings = stored(rings.withColumn("ring", F.explode(F.array("own", F.col("own") + 1))).drop("own"), "rings")
+    rings = stored_lean(rings.withColumn("ring", F.explode(F.array("own", F.col("own") + 1))).drop("own"), "rings")
     blocks = rings.groupBy("region", "ring").agg(F.ceil(2 * F.count("*") / most).cast("int").alias("blocks"))
     placed = rings.join(blocks, ["region", "ring"]).withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -226,14 +226,14 @@ def connected(links: DataFrame) -> DataFrame:
     Each turn takes the least root among the neighbours, then that root's own root, until
     nothing changes.
     """
-    both = stored(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
-    roots = stored(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("root")).withColumnRenamed("a", "node"), "roots")
+    both = stored_lean(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    roots = stored_lean(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("root")).withColumnRenamed("a", "node"), "roots")
     while True:
         near = both.join(roots, both["b"] == roots["node"]).groupBy("a").agg(F.min("root").alias("near"))
         step = roots.join(near, roots["node"] == near["a"]).select("node", "root", F.least("root", "near").alias("new"))
         jump = roots.select(F.col("node").alias("new"), F.col("root").alias("far"))
         step = step.join(jump, "new", "left").select("node", "root", F.least("new", "far").alias("new"))
-        step = stored(step, "roots")
+        step = stored_lean(step, "roots")
         roots = step.select("node", F.col("new").alias("root"))
         if step.filter("new < root").isEmpty():
             return roots
@@ -253,10 +253,10 @@ def linked_groups(docs: DataFrame, sets: DataFrame, regions: DataFrame, shingled
         return {"set_id": rows["set_id"], "shingles": [shingled(x).tobytes() for x in rows["text"]]}
 
     found = map_lists(texts(docs).join(wanted.hint("shuffle_hash"), "doc_id").select("set_id", "text"), build, "set_id binary, shingles binary")
-    members = stored(regions.join(found, "set_id"), "region-members")
+    members = stored_lean(regions.join(found, "set_id"), "region-members")
     roots = connected(_links(_part(members, percent, region_sets), percent))
     grouped = first.join(roots, first["set_id"] == roots["node"], "left").select("set_id", F.col("doc_id").alias("first_id"), F.coalesce("root", "set_id").alias("root"))
-    grouped = stored(grouped, "set-groups")
+    grouped = stored_lean(grouped, "set-groups")
     least = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     ids = grouped.join(least, "root").select("set_id", "component_id")
     return sets.join(ids, "set_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
@@ -268,8 +268,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, region
     Two documents link when their shingle sets are at least ``percent`` % alike. Null, empty
     and blank texts link with nothing, not even with each other.
     """
-    sets = stored(_sets(docs, words), "shingle-sets")
-    regions = stored(_regions(docs, words, percent), "regions")
+    sets = stored_lean(_sets(docs, words), "shingle-sets")
+    regions = stored_lean(_regions(docs, words, percent), "regions")
     groups = linked_groups(docs, sets, regions, lambda text: shingle_set(text, words), percent, region_sets)
     return groups.select("doc_id", "n_shingles", "component_id")
 

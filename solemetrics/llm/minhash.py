@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from solemetrics.llm.common import ordered_blocks, shuffle_partitions, stored, texts
+from solemetrics.llm.common import ordered_blocks, shuffle_partitions, stored_lean, texts
 from solemetrics.llm.jaccard_join import linked_groups, set_key
 from solemetrics.sources.tables import read_table
 
@@ -132,11 +132,11 @@ def near_copies(docs: DataFrame, prints: DataFrame, percent: int = 80) -> DataFr
     sets = prints.filter("set_id is not null").groupBy("set_id").agg(F.min("fingerprint").alias("fingerprint"))
     banded = sets.select("set_id", F.explode(F.array(*bands)).alias("band"))
     shared = banded.groupBy("band").agg(F.min("set_id").alias("region"), F.max("set_id").alias("last")).filter("region < last")
-    regions = stored(banded.join(shared, "band").select("region", "set_id").distinct(), "band-regions")
+    regions = stored_lean(banded.join(shared, "band").select("region", "set_id").distinct(), "band-regions")
     return linked_groups(docs, prints, regions, shingles, percent).drop("set_id")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents and of their edited texts, and groups of near copies."""
     docs = read_table(spark, folder, "documents")
-    return near_copies(docs, stored(fingerprints(docs), "fingerprints"))
+    return near_copies(docs, stored_lean(fingerprints(docs), "fingerprints"))
