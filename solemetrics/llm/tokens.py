@@ -25,11 +25,12 @@ class PartEncoder:
     parts in order. New parts are cut at their punctuation first, so that a word is encoded once
     with and without it. ``encode`` turns a list of strings into one bytes object of little-endian
     16-bit ids for each. Beyond ``limit`` parts the memory forgets the later half; frequent
-    parts come early and stay.
+    parts come early and stay. Parts of more than ``longest`` characters, as in scripts without
+    spaces, are not remembered, so that the memory has a bound.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 800_000):
-        self._encode, self._limit, self._known = encode, limit, {}
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 800_000, longest: int = 64):
+        self._encode, self._limit, self._longest, self._known = encode, limit, longest, {}
 
     @staticmethod
     def split(text: str) -> list[str]:
@@ -46,7 +47,10 @@ class PartEncoder:
         words = list(set().union(*new.values()).difference(known))
         known.update(zip(words, self._encode(words), strict=True))
         known.update((part, b"".join(map(known.__getitem__, cut))) for part, cut in new.items() if len(cut) > 1)
-        return [b"".join(map(known.__getitem__, p)) for p in parts]
+        out = [b"".join(map(known.__getitem__, p)) for p in parts]
+        for part in {p for held in (new, words) for p in held if len(p) > self._longest}:
+            del known[part]
+        return out
 
 
 @lru_cache(maxsize=2)

@@ -155,7 +155,10 @@ class Scorer:
             self._known.clear()
         for word in words.difference(self._known):
             self._known[word] = self._word(word)
-        return max(map(self._known.__getitem__, words), default=self._rest)
+        out = max(map(self._known.__getitem__, words), default=self._rest)
+        for word in [w for w in words if len(w) > 64]:  # long ones hardly come again
+            del self._known[word]
+        return out
 
 
 def apart(texts_: pd.Series) -> np.ndarray:

@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from solemetrics.llm.bpe_codec import codec
-from solemetrics.llm.tokens import library_encoder, tokenizer_file
+from solemetrics.llm.tokens import PartEncoder, library_encoder, tokenizer_file
 
 #: Deliberately odd pieces, made up for the test: joined at random they meet at every kind of border.
 PIECES = ["a", "B", "the", " ", "  ", "\n", "\n\n", ",", ".", "...", "'s", "'", "é", "é", "̸", "\xa0", "İ",
@@ -26,3 +26,12 @@ def test_parts_give_the_ids_of_whole_texts(name):
     assert library_encoder(tokenizer_file(name))(texts) == expected
     if name.startswith("byte"):
         assert codec(tokenizer_file(name))[1](texts) == expected
+
+
+def test_long_parts_are_encoded_but_not_remembered():
+    """Made-up texts without spaces, one of them with punctuation."""
+    encoder = PartEncoder(lambda parts: [p.encode("utf-16-le") for p in parts])
+    texts = ["東京" * 2000, "ab" * 100 + "," + "cd", "short words", "東京" * 2000]
+    for _ in range(2):
+        assert [x.decode("utf-16-le") for x in encoder(texts)] == texts
+    assert encoder._known and max(map(len, encoder._known)) <= 64
