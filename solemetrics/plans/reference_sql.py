@@ -261,6 +261,32 @@ SELECT ord, product_id FROM wanted
 WHERE product_id NOT IN (SELECT {_id('product_id')} FROM product_ledger WHERE {_id('product_id')} IS NOT NULL)"""
 
 
+_ONCE = f"""{CLEAN_TRADES_CTE},
+once AS (SELECT DISTINCT ON (source_file, line_no) *, CAST(date_trunc('month', trade_date) AS DATE) AS month FROM clean)"""
+
+MARKET_INDEX_SQL = f"""WITH {_ONCE},
+p AS (SELECT product_id, month, COUNT(*) AS n, MEDIAN(price) AS m FROM once WHERE price > 0 GROUP BY 1, 2),
+j AS (SELECT p.month, p.n, p.m, b.m AS b FROM p LEFT JOIN p b
+      ON b.product_id = p.product_id AND b.month = p.month - INTERVAL 1 MONTH),
+s AS (SELECT month, SUM(n) AS trades, COUNT(*) AS products, COUNT(b) AS matched, EXP(AVG(LN(m / b))) AS change FROM j GROUP BY 1),
+c AS (SELECT CAST(UNNEST(generate_series((SELECT MIN(month) FROM p), (SELECT MAX(month) FROM p), INTERVAL 1 MONTH)) AS DATE) AS month)
+SELECT month, CAST(COALESCE(trades, 0) AS BIGINT) AS trades, COALESCE(products, 0) AS products, COALESCE(matched, 0) AS matched,
+       change, 100 * product(COALESCE(change, 1)) OVER (ORDER BY month) AS price_index
+FROM c LEFT JOIN s USING (month)"""
+
+PRICE_OUTLIERS_SQL = f"""WITH {_ONCE},
+m AS (SELECT *, COUNT(*) OVER g AS trades, MEDIAN(price) OVER g AS median_price FROM once WINDOW g AS (PARTITION BY product_id, month)),
+s AS (SELECT *, MEDIAN(abs(price - median_price)) OVER (PARTITION BY product_id, month) AS spread FROM m)
+SELECT source_file, line_no, product_id, trade_date, price, trades, median_price, spread,
+       abs(price - median_price) / NULLIF(spread, 0) AS score, price / NULLIF(median_price, 0) AS price_ratio FROM s"""
+
+SIZE_PREMIUM_SQL = f"""WITH {_ONCE},
+t AS (SELECT * FROM once WHERE size IS NOT NULL AND price > 0),
+r AS (SELECT size, price / (SELECT AVG(o.price) FROM t o WHERE o.product_id = t.product_id AND o.month = t.month AND o.size <> t.size) AS ratio FROM t)
+SELECT size, {_golden('size')} AS golden_size, COUNT(*) AS trades, COUNT(*) / (SELECT COUNT(*) FROM t) AS share,
+       COUNT(ratio) AS compared, MEDIAN(ratio) AS median_ratio FROM r GROUP BY size"""
+
+
 REFERENCE_SQL = {
     "clean_trades": CLEAN_TRADES_SQL,
     "normalize_ids": NORMALIZE_IDS_SQL,
@@ -286,4 +312,7 @@ REFERENCE_SQL = {
     "price_histogram": PRICE_HISTOGRAM_SQL,
     "id_list_scan": ID_LIST_SCAN_SQL,
     "pending_ids": PENDING_IDS_SQL,
+    "market_index": MARKET_INDEX_SQL,
+    "price_outliers": PRICE_OUTLIERS_SQL,
+    "size_premium": SIZE_PREMIUM_SQL,
 }

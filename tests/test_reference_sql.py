@@ -9,6 +9,7 @@ import os
 import pytest
 
 from solemetrics.plans import collection as C
+from solemetrics.plans import prices as P
 from solemetrics.plans import queries as Q
 from solemetrics.plans.reference_sql import REFERENCE_SQL
 from tests.oracle_compare import compare, duck
@@ -38,6 +39,9 @@ QUERIES = {
     "price_histogram": Q.price_histogram,
     "id_list_scan": C.id_list_scan,
     "pending_ids": C.pending_ids,
+    "market_index": P.market_index,
+    "price_outliers": P.price_outliers,
+    "size_premium": P.size_premium,
 }
 
 
