@@ -111,6 +111,35 @@ def dedup_trades(trades: DataFrame, key=("product_id", "size", "price", "trade_d
     return trades.groupBy(*key).agg(first).select(*key, *[F.col(f"_first.{c}").alias(c) for c in order])
 
 
+TRADE_KEY = {"product_id": "string", "size": "double", "price": "double", "trade_date": "date"}
+
+
+def merge_trade_sources(logged: DataFrame | None, collected: DataFrame | None) -> DataFrame:
+    """One row per trade found in clean log rows or in trades collected from pages.
+
+    Rows with equal product, size, price and date are one trade; missing sizes are equal.
+    ``log_rows`` and ``page_rows`` count its rows in each source, log lines that were captured
+    twice once. ``source_file`` and ``line_no`` name the first log row. A source may be None.
+    """
+    parts = []
+    key = [F.col(c).cast(t).alias(c) for c, t in TRADE_KEY.items()]
+    if logged is not None:
+        line = F.struct(*TRADE_ORDER).alias("line")
+        parts.append(logged.dropDuplicates(["source_file", "line_no"]).select(*key, "collected_at", line))
+    if collected is not None:
+        pages = collected.withColumn("product_id", C.normalize_id(F.col("product_id"))).filter("product_id is not null and trade_date is not null")
+        parts.append(pages.select(*key, "collected_at"))
+    if not parts:
+        raise ValueError("neither source of trades is given")
+    both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
+    if logged is None:
+        both = both.withColumn("line", F.lit(None).cast("struct<collected_at: timestamp, source_file: string, line_no: bigint>"))
+    return both.groupBy(*TRADE_KEY).agg(
+        F.count("line").alias("log_rows"), F.count_if(F.col("line").isNull()).alias("page_rows"),
+        F.min("collected_at").alias("first_collected_at"), F.min("line").alias("line"),
+    ).select(*TRADE_KEY, "log_rows", "page_rows", "first_collected_at", "line.source_file", "line.line_no")
+
+
 def typed_products(ledger: DataFrame) -> DataFrame:
     return ledger.select(
         C.normalize_id(F.col("product_id")).alias("product_id"),

@@ -127,8 +127,8 @@ TRADE_FEATURE_COLUMNS = (
        "log_google_trend_n_day", "log_premium_ratio", "status"])
 
 
-def serving_features(features: DataFrame, with_colors: bool = False) -> DataFrame:
-    """Model inputs for clean rows, in training order; absent inputs become 0.
+def serving_features(features: DataFrame, with_colors: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Model inputs for clean rows, in training order, then the columns in ``keep``; absent inputs become 0.
 
     ``recent_avg_premium_5`` falls back to ``hist_avg_premium`` where it is absent.
     """
@@ -149,4 +149,4 @@ def serving_features(features: DataFrame, with_colors: bool = False) -> DataFram
             out.append(col_or_zero(c, types.get(c, "double")))
     if with_colors:
         out += [col_or_zero(c, "int") for c in CL.COLOR_COLUMNS]
-    return f.select(*out)
+    return f.select(*out, *keep)

@@ -13,6 +13,7 @@ of saved models, and fits and saves new ones only where it gets none.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -26,9 +27,10 @@ from solemetrics.ml import prepare as PR
 from solemetrics.ml.boosting import BoostedTrees, fit_boosted_trees
 from solemetrics.operators import cleaning as CL
 from solemetrics.operators import evaluation as EV
+from solemetrics.operators.drift import distribution_gaps
 from solemetrics.plans import features as FT
 from solemetrics.plans import queries as Q
-from solemetrics.session import checkpoint_dir, run_folder
+from solemetrics.session import checkpoint_dir, run_folder, written
 
 log = logging.getLogger(__name__)
 
@@ -225,3 +227,60 @@ def score_saved_model(spark: SparkSession, folder: str, models: str | None = Non
     """Score all trades that have their inputs with the saved refined model; without one, fit and save it first."""
     m = TierModels.load(spark, models) if models else saved_tier_models(spark, tier_table(spark, folder), None)
     return tier_scores(_serving_rows(spark, folder), m.refined)
+
+
+def _first_recent_day(rows: DataFrame, days: int) -> dt.date:
+    """The day after the latest trade less ``days``; any day where there are no rows."""
+    latest = rows.agg(F.max("trade_date")).first()[0] or dt.date.max
+    return latest - dt.timedelta(days=days - 1)
+
+
+def input_drift(spark: SparkSession, folder: str, recent_days: int = 90) -> DataFrame:
+    """How far the numeric model inputs of recent trades differ from those of earlier ones."""
+    rows = written(FT.serving_features(Q.trade_features(spark, folder)), "serving-inputs")
+    recent = F.col("trade_date") >= F.lit(_first_recent_day(rows, recent_days))
+    return distribution_gaps(rows, FT.NUMERIC_INPUTS, recent)
+
+
+def backtest(rows: DataFrame, test_days: int = 90, rounds: int = ROUNDS) -> DataFrame:
+    """Fit tiers and classifier on the trades before the last ``test_days`` days, and score the others.
+
+    ``rows`` have the model inputs, ``premium_ratio`` and ``log_premium_ratio``. Later trades take
+    no part in tiers, class weights or trees. Without earlier trades nothing can be fitted, and
+    tier and prediction are null.
+    """
+    later = F.col("trade_date") >= F.lit(_first_recent_day(rows, test_days))
+    table = model_inputs(rows).withColumn("part", F.when(later, "test").otherwise("train"))
+    test = table.filter("part = 'test'")
+    if table.filter("part = 'train'").isEmpty():
+        scored = test.withColumns({"target_label": F.lit(None), "pred": F.lit(None), "conf": F.lit(None)})
+    else:
+        tiers = written(premium_tier_table(table), "backtest-tiers")
+        model = _fit(tiers.filter("part = 'train'"), FT.MODEL_INPUTS, rounds)
+        scored = EV.with_prediction(model.predict(tiers.filter("part = 'test'")), "probs", "pred", "conf")
+    return scored.select("product_id", "trade_date", "size", "premium_ratio", F.col("target_label").cast("int").alias("true_tier"),
+                         F.col("pred").cast("int").alias("pred"), F.col("conf").cast("double").alias("confidence"))
+
+
+def metrics_by_month(scored: DataFrame) -> DataFrame:
+    """Accuracy and macro-F1 of predicted tiers for each calendar month."""
+    month = ["month"]
+    counts = EV.pair_counts(scored.withColumn("month", F.trunc("trade_date", "month")), "true_tier", "pred", month)
+    report = EV.report_from_confusion(EV.confusion_from_counts(counts, month), month)
+    return EV.metrics_from_report(report, month).select("month", "accuracy", "f1_macro")
+
+
+def tier_backtest(spark: SparkSession, folder: str, test_days: int = 90, out: str | None = None) -> DataFrame:
+    """How well a classifier fitted on earlier trades predicts the tiers of later ones.
+
+    Writes the scored trades and their metrics per month to ``out``, by default a new folder
+    beside the checkpoints.
+    """
+    out = out or run_folder(spark, "tier-backtest")
+    rows = written(FT.serving_features(Q.trade_features(spark, folder), with_colors=True, keep=("premium_ratio", "log_premium_ratio")), "backtest-rows")
+    scored = backtest(rows, test_days)
+    scored.write.mode("overwrite").parquet(f"{out}/scored_trades")
+    scored = spark.read.schema(scored.schema).parquet(f"{out}/scored_trades")
+    metrics_by_month(scored).write.mode("overwrite").parquet(f"{out}/months")
+    log.info("tier backtest: scored trades and metrics per month in %s", out)
+    return scored

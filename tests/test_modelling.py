@@ -133,3 +133,32 @@ def test_jobs_train_all_rounds(spark, monkeypatch, job):
     with pytest.raises(Fitted) as settings:
         job(spark, "unused")
     assert settings.value.args == (300, 4, 0.05)
+
+
+def _dated_trades(spark, later_factor=1.0):
+    """Invented trades of 200 days whose premium follows the trend, with other premiums in the last 30 days."""
+    random = np.random.default_rng(9)
+    out = pd.DataFrame({c: random.normal(size=2400) for c in FT.NUMERIC_INPUTS} | {c: 0 for c in FT.CL.COLOR_COLUMNS})
+    day = np.arange(2400) % 200
+    out["premium_ratio"] = np.exp(out["trend_retention"] + random.normal(0, 0.1, 2400)) * np.where(day >= 170, later_factor, 1) - 0.5
+    out["log_premium_ratio"] = np.log1p(out["premium_ratio"])
+    out["trade_date"] = (pd.Timestamp("2024-01-01") + pd.to_timedelta(day, "D")).date
+    return spark.createDataFrame(out.assign(product_id=[str(i % 40) for i in range(2400)]))
+
+
+def test_backtest_learns_from_earlier_trades_only(spark):
+    found = M.backtest(_dated_trades(spark), test_days=30, rounds=20)
+    scored = found.toPandas()
+    assert len(scored) == 360 and set(scored["true_tier"]) == set(range(5))
+    assert scored.sort_values("premium_ratio")["true_tier"].is_monotonic_increasing
+    months = M.metrics_by_month(found).toPandas()
+    assert len(months) == 2 and months["f1_macro"].min() > 0.6
+    other = M.backtest(_dated_trades(spark, 3.0), test_days=30, rounds=20).toPandas()
+    assert sorted(scored["confidence"]) == sorted(other["confidence"]) and scored["true_tier"].mean() < other["true_tier"].mean()
+
+
+def test_backtest_without_earlier_trades(spark):
+    rows = _dated_trades(spark)
+    found = M.backtest(rows, test_days=1000)
+    assert found.count() == 2400 and found.filter("true_tier is not null or pred is not null").isEmpty()
+    assert M.backtest(rows.limit(0)).isEmpty()

@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from solemetrics.operators import cleaning as CL
 from solemetrics.plans import stored as W
 from solemetrics.sources.csv_files import read_csv_table, write_csv_table
 
@@ -48,3 +49,28 @@ def test_missing_shards_are_named(spark, folder, tmp_out):
     with pytest.warns(UserWarning, match="gone.csv"):
         merged = W.merge_shards(spark, folder, tmp_out, ["gone.csv"])
     assert merged.count() == spark.read.parquet(f"{tmp_out}/shard_rows").groupBy().sum("count").first()[0]
+
+
+def test_merged_sources_hold_each_trade_once(spark):
+    at, day = dt.datetime(2024, 3, 1), dt.date(2024, 2, 1)
+    log = spark.createDataFrame([("b", 1, "7", 240.0, 100.0, day, at), ("b", 1, "7", 240.0, 100.0, day, at), ("a", 2, "7", 240.0, 100.0, day, at),
+                                 ("a", 3, "7", None, 100.0, day, at)],
+                                "source_file string, line_no long, product_id string, size double, price double, trade_date date, collected_at timestamp")
+    early = at - dt.timedelta(days=1)
+    pages = spark.createDataFrame([(early, " 7.0 ", 240, 100, day), (at, "7", None, 100, day), (at, "7", None, 100, None), (at, "nan", 240, 100, day), (at, "8", 250, 5, day)],
+                                  "collected_at timestamp, product_id string, size int, price long, trade_date date")
+    merged = CL.merge_trade_sources(log, pages)
+    assert {tuple(r) for r in merged.collect()} == {
+        ("7", 240.0, 100.0, day, 2, 1, early, "a", 2), ("7", None, 100.0, day, 1, 1, at, "a", 3), ("8", 250.0, 5.0, day, 0, 1, at, None, None)}
+    assert CL.merge_trade_sources(log, None).schema == merged.schema == CL.merge_trade_sources(None, pages).schema
+    assert {r.product_id: r.page_rows for r in CL.merge_trade_sources(None, pages.filter("size is not null")).collect()} == {"7": 1, "8": 1}
+
+
+def test_a_missing_source_is_named(spark, folder, tmp_out):
+    both = W.merge_trade_sources(spark, folder, f"{tmp_out}/both").count()
+    rows = {r.source: r.rows for r in spark.read.parquet(f"{tmp_out}/both/source_rows").collect()}
+    assert both and rows["trade_log"] > 0 and rows["product_pages"] > 0
+    spark.read.parquet(f"{folder}/trade_log.parquet").write.parquet(f"{tmp_out}/trade_log.parquet")
+    with pytest.warns(UserWarning, match="product_pages"):
+        merged = W.merge_trade_sources(spark, tmp_out, f"{tmp_out}/one")
+    assert merged.groupBy().sum("log_rows", "page_rows").first() == (rows["trade_log"], 0)
