@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +23,25 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
+def packed_texts(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``text`` compressed, for texts that are about to be shuffled; see ``unpacked``.
+
+    Scans of the result compress again, so pack last.
+    """
+
+    def run(held: LISTS) -> LISTS:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        return held | {"text": [pack(x.encode()) for x in held["text"]]}
+
+    types = {f.name: f.dataType.simpleString() for f in rows.schema} | {"text": "binary"}
+    return map_lists(rows, run, ", ".join(f"{name} {kind}" for name, kind in types.items()))
+
+
+def unpacked(packed: list[bytes]) -> list[str]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return [unpack(x).decode() for x in packed]
+
+
 def map_lists(df: DataFrame, fn: Callable[[LISTS], LISTS], schema: str, rows: int = 512) -> DataFrame:
     """Apply ``fn`` to the columns of every ``rows`` rows, as Python lists.
 
@@ -55,7 +75,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_folder(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solemetrics.llm.common import LISTS, map_lists, shuffle_partitions, stored_lean, texts
+from solemetrics.llm.common import LISTS, map_lists, packed_texts, shuffle_partitions, stored_lean, texts, unpacked
 from solemetrics.sources.tables import read_table
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -250,9 +250,9 @@ def linked_groups(docs: DataFrame, sets: DataFrame, regions: DataFrame, shingled
     wanted = first.join(regions.select("set_id").distinct(), "set_id")
 
     def build(rows: LISTS) -> LISTS:
-        return {"set_id": rows["set_id"], "shingles": [shingled(x).tobytes() for x in rows["text"]]}
+        return {"set_id": rows["set_id"], "shingles": [shingled(x).tobytes() for x in unpacked(rows["text"])]}
 
-    found = map_lists(texts(docs).join(wanted.hint("shuffle_hash"), "doc_id").select("set_id", "text"), build, "set_id binary, shingles binary")
+    found = map_lists(packed_texts(texts(docs)).join(wanted.hint("shuffle_hash"), "doc_id").select("set_id", "text"), build, "set_id binary, shingles binary")
     members = stored_lean(regions.join(found, "set_id"), "region-members")
     roots = connected(_links(_part(members, percent, region_sets), percent))
     grouped = first.join(roots, first["set_id"] == roots["node"], "left").select("set_id", F.col("doc_id").alias("first_id"), F.coalesce("root", "set_id").alias("root"))

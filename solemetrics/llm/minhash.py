@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from solemetrics.llm.common import ordered_blocks, shuffle_partitions, stored_lean, texts
+from solemetrics.llm.common import ordered_blocks, packed_texts, shuffle_partitions, stored_lean, texts, unpacked
 from solemetrics.llm.jaccard_join import linked_groups, set_key
 from solemetrics.sources.tables import read_table
 
@@ -60,7 +60,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def with_next(docs: DataFrame) -> DataFrame:
-    """Documents in blocks of rising ``doc_id``, each block followed by the next block's first.
+    """Documents in blocks of rising ``doc_id``, texts packed, each block followed by the next block's first.
 
     ``extra`` marks those copies; the last block is followed by the very first document. Only
     one key for each block comes to the driver.
@@ -70,11 +70,11 @@ def with_next(docs: DataFrame) -> DataFrame:
     heads = sorted((b, i) for b, i in placed.groupBy("block").agg(F.min("doc_id")).collect())
     before = {i: heads[k - 1][0] for k, (_, i) in enumerate(heads)}
     if not before:
-        return placed.withColumn("extra", F.lit(False))
+        return packed_texts(placed.withColumn("extra", F.lit(False)))
     moved = F.element_at(F.create_map(*[F.lit(x) for pair in before.items() for x in pair]), F.col("doc_id"))
     copies = docs.filter(F.col("doc_id").isin(list(before))).withColumn("block", moved)
     both = placed.withColumn("extra", F.lit(False)).unionByName(copies.withColumn("extra", F.lit(True)))
-    return both.repartition(shuffle_partitions(spark), "block").sortWithinPartitions("block", "extra", "doc_id")
+    return packed_texts(both).repartition(shuffle_partitions(spark), "block").sortWithinPartitions("block", "extra", "doc_id")
 
 
 def edited(text: str, following: str) -> str:
@@ -109,7 +109,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for i in range(0, batch.num_rows, 256):
                 rows, out = batch.slice(i, 256).to_pydict(), []
-                for block, key, text, extra in zip(*(rows[c] for c in ("block", "doc_id", "text", "extra")), strict=True):
+                for block, key, text, extra in zip(rows["block"], rows["doc_id"], unpacked(rows["text"]), rows["extra"], strict=True):
                     found = shingles(text)
                     now = block, key, text, extra, signature(found), set_key(found) if len(found) else None
                     if last and last[0] == block and not last[3]:
