@@ -240,3 +240,13 @@ def test_jaccard_groups_equal_brute_force(spark, empty, region_sets):
     found = jaccard_join.similar_documents(docs, words=4, percent=85, region_sets=region_sets).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in range(len(rows))}
     assert jaccard_join.similar_documents(empty).count() == 0
+
+
+def test_long_words_of_two_letters_stay_apart(spark):
+    # Made up for the test: sums of letter values times powers of one number agree for such words.
+    turns = [i.bit_count() % 2 for i in range(4096)]
+    words = ["".join("ab"[x] for x in turns), "".join("ba"[x] for x in turns)]
+    rows = [*words, " ".join([words[0]] * 4 + [words[1]])]
+    docs = spark.createDataFrame([(i, t, None, "x", "y", 1) for i, t in enumerate(rows)], SCHEMA)
+    found = jaccard_join.similar_documents(docs, words=4, percent=85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {0: (1, 0), 1: (1, 1), 2: (2, 2)}
