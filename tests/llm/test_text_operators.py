@@ -250,3 +250,11 @@ def test_long_words_of_two_letters_stay_apart(spark):
     docs = spark.createDataFrame([(i, t, None, "x", "y", 1) for i, t in enumerate(rows)], SCHEMA)
     found = jaccard_join.similar_documents(docs, words=4, percent=85).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {0: (1, 0), 1: (1, 1), 2: (2, 2)}
+
+
+def test_regions_inside_others_are_left_out(spark):
+    held = {b"a": b"abcd", b"b": b"bcd", b"c": b"cd", b"d": b"de", b"e": b"ef"}
+    rows = [(region, bytes([x])) for region, sets in held.items() for x in sets]
+    regions = spark.createDataFrame(rows, "region binary, set_id binary")
+    left = {bytes(r.region) for r in jaccard_join.without_contained(regions).collect()}
+    assert left == {b"a", b"d", b"e"}
