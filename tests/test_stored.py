@@ -74,3 +74,14 @@ def test_a_missing_source_is_named(spark, folder, tmp_out):
     with pytest.warns(UserWarning, match="product_pages"):
         merged = W.merge_trade_sources(spark, tmp_out, f"{tmp_out}/one")
     assert merged.groupBy().sum("log_rows", "page_rows").first() == (rows["trade_log"], 0)
+
+
+def test_odd_texts_are_cleaned(spark):
+    # Made up for the test: white space of other scripts, impossible dates, joined colours.
+    from solemetrics.functions import cleaning as C
+
+    row = spark.createDataFrame([("\u3000None\x85", "\xa05000.0\n", "1,234원 ", "24/02/29", "2023-02-29", "Gray/Jet-Black")], "a string, b string, c string, d string, e string, f string")
+    flags = [c.alias(n) for c, n in zip(C.color_flags(row["f"]), C.COLOR_CATS, strict=True)]
+    found = row.select(C.normalize_id(row["a"]), C.normalize_id(row["b"]), C.clean_price(row["c"]), C.parse_date(row["d"]).cast("string"), C.parse_date(row["e"])).first()
+    assert tuple(found) == (None, "5000", 1234.0, "2024-02-29", None)
+    assert {c for c, on in row.select(*flags).first().asDict().items() if on} == {"grey", "black"}
