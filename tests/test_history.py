@@ -95,3 +95,20 @@ def test_many_rows_on_one_day_cross_the_context(spark):
         full = prices[:i + 1]
         if len(full) >= 2:
             assert r["price_std_product"] == pytest.approx(statistics.stdev(full), abs=1e-6)
+
+
+def test_trades_of_one_product_are_windowed_by_day(spark):
+    """After a join by product, its trades must not stay together in one task."""
+    trades = _case(spark).drop("release_price")
+    prices = trades.groupBy("product_id").agg(F.min("price").alias("release_price"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = trade_history(trades.join(prices, "product_id"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    windows = plan.split("Window [row_number()")[1:]
+    assert windows
+    for below in windows:
+        exchange = next(line for line in below.splitlines() if "Exchange" in line)
+        assert "trade_date" in exchange, exchange
