@@ -50,6 +50,23 @@ def test_saved_model_scores_alike_in_another_session(spark, fitted):
     assert len(few) == 41 and all(r.probs == one[r.id] for r in few)
 
 
+def test_probabilities_come_from_the_leaves_that_a_row_reaches(fitted):
+    rows, model = fitted
+    trees = {(t["round"], t["class"], t["node"]): t for t in model.trees.to_dict("records")}
+    for row in rows.filter("id < 60").transform(model.predict).collect():
+        margins = np.zeros(model.classes)
+        for r in range(model.trees["round"].max() + 1):
+            for c in range(model.classes):
+                node = 1
+                for _ in range(model.depth):
+                    t = trees.get((r, c, node), {"feature": -1})
+                    x = row[INPUTS[t["feature"]]] if t["feature"] >= 0 else None
+                    right = t["feature"] >= 0 and (not t["missing_left"] if x is None else x > t["cut"])
+                    node = 2 * node + right
+                margins[c] += trees.get((r, c, node), {"value": 0.0})["value"]
+        assert row.probs == pytest.approx(np.exp(margins) / np.exp(margins).sum(), abs=1e-12)
+
+
 def test_importance_counts_the_splits_of_used_features(spark, fitted):
     found = {r.feature: r for r in fitted[1].importance(spark).collect()}
     assert found["same"].weight == 0 and found["same"].gain == 0
