@@ -7,6 +7,10 @@ sent whole to one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,27 +129,42 @@ def histogram(values: DataFrame, col: str, bins: int = 10) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pairwise-complete Pearson correlation for every pair a <= b (in ``cols`` order).
 
-    One aggregate pass over the rows where both values exist; a constant column or fewer
-    than two complete rows gives null.
+    Only rows where both values exist count for a pair; a constant column or fewer than two
+    such rows gives null.  One pass: every batch of rows gives each pair's means and summed
+    products around them, which are then put together.
     """
-    x = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in cols])
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols[i:], i):
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            spread = F.stddev_pop(F.when(both, F.col(a))) * F.stddev_pop(F.when(both, F.col(b)))
-            aggs += [F.count_if(both).alias(f"n{i}_{j}"), F.try_divide(F.covar_pop(a, b), spread).alias(f"r{i}_{j}")]
-            pairs.append((a, b, f"{i}_{j}"))
-    one = x.agg(*aggs)
-
-    def r_of(k):
-        r = F.col(f"r{k}")
-        return F.when((F.col(f"n{k}") >= 2) & r.isNotNull() & ~F.isnan(r), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
-
-    rows = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                              F.col(f"n{k}").cast("bigint").alias("n"), r_of(k).alias("r"))
-                     for a, b, k in pairs])
-    return one.select(F.explode(rows).alias("_r")).select("_r.*")
+    pairs = [(a, b) for a in range(len(cols)) for b in range(a, len(cols))]
+    missing = F.lit(float("nan"))
+    x = df.select(F.array(*[F.coalesce(F.col(c).cast("double"), missing) for c in cols]).alias("x"))
+    names = ["pair", "n", "mean_a", "mean_b", "aa", "bb", "ab", "low_a", "high_a", "low_b", "high_b"]
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.ascontiguousarray(batch.column("x").flatten().to_numpy().reshape(-1, len(cols)).T)
+            known, rows = ~np.isnan(values), []
+            for k, (i, j) in enumerate(pairs):
+                both = known[i] & known[j]
+                a, b = values[i][both], values[j][both]
+                if len(a):
+                    da, db = a - a.mean(), b - b.mean()
+                    rows.append((k, len(a), a.mean(), b.mean(), da @ da, db @ db, da @ db, a.min(), a.max(), b.min(), b.max()))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.float64()) for c in zip(*rows, strict=True)], names=names)
+
+    whole = Window.partitionBy("pair")
+    parts = x.mapInArrow(moments, ", ".join(f"{c} double" for c in names))
+    for side in ("a", "b"):
+        mean = F.sum(F.col("n") * F.col(f"mean_{side}")).over(whole) / F.sum("n").over(whole)
+        parts = parts.withColumn(f"off_{side}", F.col(f"mean_{side}") - mean)
+
+    def total(a, b):
+        return F.sum(F.col(a + b) + F.col("n") * F.col(f"off_{a}") * F.col(f"off_{b}"))
+
+    varied = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
+    r = F.try_divide(total("a", "b"), F.sqrt(total("a", "a")) * F.sqrt(total("b", "b")))
+    found = parts.groupBy("pair").agg(F.sum("n").alias("n"), F.when(varied & ~F.isnan(r), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))).alias("r"))
+    every = df.sparkSession.createDataFrame([(k, cols[i], cols[j]) for k, (i, j) in enumerate(pairs)], "pair int, a string, b string")
+    return every.join(F.broadcast(found), "pair", "left").select("a", "b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "r")
 
 
 def ordered_preview(df: DataFrame, keys: list[str], n: int = 20) -> DataFrame:

@@ -46,3 +46,17 @@ def test_unlabelled_rows_and_unused_colours(spark):
     assert {r.label: round(r.weight, 4) for r in found} == {0: 0.6667, 1: 2.0}
     rates = AG.group_rate(spark.createDataFrame([(1, 0, 1), (1, 0, 0)], "color_red int, color_blue int, golden int"), ["color_red", "color_blue"], "golden").collect()
     assert {tuple(r) for r in rates} == {("red", 2, 0.5, True), ("blue", 0, None, False)}
+
+
+def test_correlation_over_many_parts(spark):
+    random = np.random.default_rng(5)
+    x = random.normal(1000, 1, (5000, 3))
+    x[:, 1] += 0.5 * x[:, 0]
+    x[random.random(x.shape) < 0.2] = np.nan
+    rows = spark.createDataFrame([tuple(None if np.isnan(v) else float(v) for v in r) for r in x], "a double, b double, c double")
+    found = {(r.a, r.b): (r.n, r.r) for r in AG.correlation_matrix(rows.repartition(7), ["a", "b", "c"]).collect()}
+    assert len(found) == 6
+    for i, a in enumerate("abc"):
+        for j, b in enumerate("abc"[i:], i):
+            both = ~np.isnan(x[:, [i, j]]).any(1)
+            assert found[a, b] == (both.sum(), pytest.approx(np.corrcoef(x[both][:, i], x[both][:, j])[0, 1], abs=1e-9))
