@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from solemetrics.functions.cleaning import GOLDEN_SIZES, is_golden_exact
 from solemetrics.operators.medians import exact_medians
+from solemetrics.session import written
 
 
 def product_rollup(products: DataFrame, trades: DataFrame) -> DataFrame:
@@ -109,6 +110,7 @@ def histogram(values: DataFrame, col: str, bins: int = 10) -> DataFrame:
     """
     v = values.select(F.col(col).cast("double").alias("x")) \
         .filter(F.col("x").isNotNull() & ~F.isnan("x") & ~F.col("x").isin(float("inf"), float("-inf")))
+    v = written(v, "histogram-values")  # read twice, computed once
     bounds = v.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     frame = v.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
     if bounds["lo"] is None:

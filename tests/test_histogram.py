@@ -27,3 +27,16 @@ def test_single_value_goes_to_bin_zero(spark):
 def test_no_usable_values_gives_empty_bins(spark):
     got = _h(spark, [None, float("inf")])
     assert [n for *_, n in got] == [0] * 10
+
+
+def test_values_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def values(batches):
+        for rows in batches:
+            seen.add(len(rows))
+            yield rows.astype("float64")
+
+    out = histogram(spark.range(100).mapInPandas(values, "id double"), "id", 10).collect()
+    assert sum(r.rows for r in out) == 100
+    assert seen.value == 100
