@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from solemetrics.ml import boosting, clustering
 from solemetrics.ml.boosting import BoostedTrees, fit_boosted_trees
+from solemetrics.ml.models import silhouette_per_row
 from solemetrics.plans import features as FT
 from solemetrics.plans import modelling as M
 from solemetrics.session import run_folder
@@ -179,3 +180,18 @@ def test_backtest_without_earlier_trades(spark):
     found = M.backtest(rows, test_days=1000)
     assert found.count() == 2400 and found.filter("true_tier is not null or pred is not null").isEmpty()
     assert M.backtest(rows.limit(0)).isEmpty()
+
+
+def test_silhouette_adds_up_small_blocks(spark):
+    random = np.random.default_rng(3)
+    x, own = random.normal(size=(40, 2)), random.integers(0, 3, 40)
+    x += own[:, None]
+    rows = spark.createDataFrame([(f"r{i}", *map(float, p), int(c)) for i, (p, c) in enumerate(zip(x, own, strict=True))], "id string, a double, b double, c int")
+    found = silhouette_per_row(rows, "id", ["a", "b"], "c", block_rows=7).collect()
+    far = np.sqrt(((x[:, None] - x) ** 2).sum(-1))
+    assert len(found) == 40
+    for r in found:
+        i = int(r.id[1:])
+        inner = far[i, own == own[i]].sum() / ((own == own[i]).sum() - 1)
+        outer = min(far[i, own == c].mean() for c in range(3) if c != own[i])
+        assert r.s == pytest.approx((outer - inner) / max(outer, inner), abs=1e-12)
