@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,3 +113,13 @@ def test_trades_of_one_product_are_windowed_by_day(spark):
     for below in windows:
         exchange = next(line for line in below.splitlines() if "Exchange" in line)
         assert "trade_date" in exchange, exchange
+
+
+def test_many_trades_go_to_more_tasks(spark):
+    """The number of tasks follows the trades, so that what one task holds does not grow with them."""
+    plan = trade_history(_case(spark), rows=40_000_000)._jdf.queryExecution().executedPlan().toString()
+    by_day, by_product = (f"hashpartitioning(product_id#{{}}{day}, 41)" for day in (", trade_date#{}", ""))
+    exchanges = {re.sub(r"#\d+", "#{}", found) for found in re.findall(r"hashpartitioning\([^()]*\)", plan)}
+    assert exchanges == {by_day, by_product}
+    few, many = (sorted(trade_history(_case(spark), rows=n).select("line_no", *COLS).collect()) for n in (0, 40_000_000))
+    assert few == many
