@@ -20,15 +20,15 @@ from solemetrics.sources.tables import Tables
 LINE = ["source_file", "line_no"]
 
 
-def price_moves(trades: DataFrame, horizon_days: int = 30) -> DataFrame:
+def price_moves(trades: DataFrame, horizon_days: int = 30, rows: int = 0) -> DataFrame:
     """Per trade with a positive price: number and mean price of the product's trades dated 1 to
     ``horizon_days`` days later.
 
-    Lines that were captured twice are one trade. The window runs over one row per product and
+    Lines that were captured twice are one trade; ``rows`` is about how many there are. The window runs over one row per product and
     day with trades, so a product with very many trades stays small in it. ``is_complete`` tells
     whether the whole period lies within the data.
     """
-    once = trades.filter("price > 0").dropDuplicates(LINE).select(*LINE, "product_id", "trade_date", "price")
+    once = CL.lines_once(trades.filter("price > 0"), rows).select(*LINE, "product_id", "trade_date", "price")
     day = once.groupBy("product_id", "trade_date").agg(F.count("*").alias("n"), F.sum("price").alias("total"))
     after = Window.partitionBy("product_id").orderBy(F.unix_date("trade_date")).rangeBetween(1, horizon_days)
     later = day.select("product_id", "trade_date",
@@ -43,12 +43,16 @@ def price_moves(trades: DataFrame, horizon_days: int = 30) -> DataFrame:
 
 def later_price_change(spark: SparkSession, folder: str, horizon_days: int = 30) -> DataFrame:
     """How each product's price moved in the month after every trade."""
-    return price_moves(CL.clean_trades(Tables(spark, folder).trade_log), horizon_days)
+    trade_log = Tables(spark, folder).trade_log
+    return price_moves(CL.clean_trades(trade_log), horizon_days, trade_log.count())
 
 
-def premium_by_week(trades: DataFrame, products: DataFrame) -> DataFrame:
-    """Median premium and share of trades above the release price per week since release."""
-    t = FT.trades_with_products(trades.dropDuplicates(LINE), products)
+def premium_by_week(trades: DataFrame, products: DataFrame, rows: int = 0) -> DataFrame:
+    """Median premium and share of trades above the release price per week since release.
+
+    ``rows`` is about how many trades there are.
+    """
+    t = FT.trades_with_products(CL.lines_once(trades, rows), products)
     premium = F.try_divide(F.col("price") - F.col("release_price"), F.col("release_price"))
     week = F.floor(F.datediff("trade_date", "release_date") / 7).cast("int")
     t = t.select("is_collaboration", week.alias("week"), "product_id", premium.alias("premium"))
@@ -64,7 +68,7 @@ def premium_by_week(trades: DataFrame, products: DataFrame) -> DataFrame:
 def release_curve(spark: SparkSession, folder: str) -> DataFrame:
     """How the resale premium develops after release, for collaborations and other products."""
     t = Tables(spark, folder)
-    return premium_by_week(CL.clean_trades(t.trade_log), CL.clean_products(t.product_ledger))
+    return premium_by_week(CL.clean_trades(t.trade_log), CL.clean_products(t.product_ledger), t.trade_log.count())
 
 
 def recorded_and_logged(ledger: DataFrame, trade_log: DataFrame) -> DataFrame:

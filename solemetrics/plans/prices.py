@@ -1,7 +1,8 @@
 """Price reports over the trade log: a market index, unusual prices, sizes, and what search interest foretells.
 
 Each report has a function over clean trades and one that takes a SparkSession and the folder of
-stored tables. Lines that were captured twice are one trade.
+stored tables. Lines that were captured twice are one trade. ``rows`` is
+about how many trades there are, so that large tables are dealt to more tasks.
 """
 
 from __future__ import annotations
@@ -25,14 +26,14 @@ def _month(day: str = "trade_date") -> Column:
     return F.trunc(day, "month").alias("month")
 
 
-def index_by_month(trades: DataFrame) -> DataFrame:
+def index_by_month(trades: DataFrame, rows: int = 0) -> DataFrame:
     """One row per calendar month: how prices moved since the month before, and an index from 100.
 
     Only products that trade in both months count, each by its median price and with equal
     weight, so a change in what is traded does not move the index. Months without such products
     keep the last index; ``change`` is null there. Trades without a positive price are left out.
     """
-    once = trades.filter("price > 0").dropDuplicates(LINE).select("product_id", _month(), "price")
+    once = CL.lines_once(trades.filter("price > 0"), rows).select("product_id", _month(), "price")
     now = written(exact_medians(once, PRODUCT_MONTH, "price"), "month-prices")
     before = now.select("product_id", F.add_months("month", 1).alias("month"), F.col("median").alias("before"))
     months = now.join(before, PRODUCT_MONTH, "left").groupBy("month").agg(
@@ -46,16 +47,17 @@ def index_by_month(trades: DataFrame) -> DataFrame:
 
 def market_index(spark: SparkSession, folder: str) -> DataFrame:
     """How resale prices move from month to month, whatever mix of products trades."""
-    return index_by_month(CL.clean_trades(Tables(spark, folder).trade_log))
+    trade_log = Tables(spark, folder).trade_log
+    return index_by_month(CL.clean_trades(trade_log), trade_log.count())
 
 
-def price_distances(trades: DataFrame) -> DataFrame:
+def price_distances(trades: DataFrame, rows: int = 0) -> DataFrame:
     """Per trade: its distance from the product's median price of the month, in median distances.
 
     ``score`` is null where at least half of the month's prices are equal to the median, and
     ``price_ratio`` where the median is 0.
     """
-    once = written(trades.dropDuplicates(LINE).select(*LINE, "product_id", "trade_date", "price", _month()), "month-trades")
+    once = written(CL.lines_once(trades, rows).select(*LINE, "product_id", "trade_date", "price", _month()), "month-trades")
     usual = exact_medians(once, PRODUCT_MONTH, "price", "median_price").withColumnRenamed("n", "trades")
     placed = written(once.join(usual, PRODUCT_MONTH).withColumn("distance", F.abs(F.col("price") - F.col("median_price"))), "price-distances")
     spread = exact_medians(placed, PRODUCT_MONTH, "distance", "spread").drop("n")
@@ -66,16 +68,17 @@ def price_distances(trades: DataFrame) -> DataFrame:
 
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Score every trade by how unusual its price is, to find typing errors and sham sales."""
-    return price_distances(CL.clean_trades(Tables(spark, folder).trade_log))
+    trade_log = Tables(spark, folder).trade_log
+    return price_distances(CL.clean_trades(trade_log), trade_log.count())
 
 
-def premium_by_size(trades: DataFrame) -> DataFrame:
+def premium_by_size(trades: DataFrame, rows: int = 0) -> DataFrame:
     """Per size: its share of trades, and the median of price against the product's other sizes.
 
     A trade is compared with the mean price of the same product and month in all other sizes;
     without any it counts in ``trades`` only. Trades need a size and a positive price.
     """
-    once = trades.filter("size is not null and price > 0").dropDuplicates(LINE)
+    once = CL.lines_once(trades.filter("size is not null and price > 0"), rows)
     once = written(once.select("product_id", _month(), "size", "price"), "sized-trades")
     sizes = once.groupBy(*PRODUCT_MONTH, "size").agg(F.count("*").alias("n"), F.sum("price").alias("total"))
     order = Window.partitionBy(*PRODUCT_MONTH).orderBy("size")  # one row for each size
@@ -94,7 +97,8 @@ def premium_by_size(trades: DataFrame) -> DataFrame:
 
 def size_premium(spark: SparkSession, folder: str) -> DataFrame:
     """How far each size sells above or below a product's other sizes, and how often."""
-    return premium_by_size(CL.clean_trades(Tables(spark, folder).trade_log))
+    trade_log = Tables(spark, folder).trade_log
+    return premium_by_size(CL.clean_trades(trade_log), trade_log.count())
 
 
 def _correlation(x: str, y: str) -> tuple[Column, Column]:
@@ -105,14 +109,14 @@ def _correlation(x: str, y: str) -> tuple[Column, Column]:
     return F.count(a), F.when(varied, F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))
 
 
-def interest_lead(trades: DataFrame, products: DataFrame, interest: DataFrame, max_lag: int = 12) -> DataFrame:
+def interest_lead(trades: DataFrame, products: DataFrame, interest: DataFrame, max_lag: int = 12, rows: int = 0) -> DataFrame:
     """Correlation of each search series with the trades and premiums of the months after it.
 
     ``interest`` has one value per ``series_id`` and ``obs_date``. A month is paired with the
     interest ``lag`` months earlier; pairs with a missing side are left out. Months without
     trades count as months with volume 0 between the first and the last trade.
     """
-    once = written(trades.dropDuplicates(LINE).select("product_id", _month(), "price"), "month-trades")
+    once = written(CL.lines_once(trades, rows).select("product_id", _month(), "price"), "month-trades")
     sold = FT.trades_with_products(once, products.select("product_id", "release_price"))
     premium = F.try_divide(F.col("price") - F.col("release_price"), F.col("release_price")).alias("ratio")
     premiums = exact_medians(sold.select("month", premium), ["month"], "ratio", "premium").drop("n")
@@ -130,4 +134,4 @@ def search_interest_lead(spark: SparkSession, folder: str, max_lag: int = 12) ->
     """Which search series run ahead of trading volume and resale premiums, and by how many months."""
     t = Tables(spark, folder)
     interest = TS.clean_monthly(TS.with_file_order(t.trend_monthly))
-    return interest_lead(CL.clean_trades(t.trade_log), CL.clean_products(t.product_ledger), interest, max_lag)
+    return interest_lead(CL.clean_trades(t.trade_log), CL.clean_products(t.product_ledger), interest, max_lag, t.trade_log.count())

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from solemetrics.operators import cleaning as CL
 from solemetrics.operators.drift import distribution_gaps
 from solemetrics.plans import prices as P
 
@@ -66,3 +67,11 @@ def test_gaps_equal_a_plain_comparison(spark):
     gap = max(abs((old <= v).mean() - (new <= v).mean()) for v in np.concatenate((old, new)))
     assert tuple(found["x"])[1:] == (len(old), len(new), pytest.approx(old.mean()), pytest.approx(new.mean()), pytest.approx(gap))
     assert found["same"].drift == 0 and tuple(found["none"])[1:] == (0, 0, None, None, None)
+
+
+def test_many_log_lines_go_to_more_tasks(spark):
+    """Lines are dealt out before repeats are dropped, to as many tasks as their number asks for."""
+    trades = _trades(spark, ("7", 240.0, 100, "2024-01-05"), ("7", 240.0, 100, "2024-01-05"))
+    once = CL.lines_once(trades, 40_000_000)
+    assert once.rdd.getNumPartitions() == 41
+    assert [r.line_no for r in once.orderBy("line_no").collect()] == [0, 1]
